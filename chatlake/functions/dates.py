@@ -41,6 +41,13 @@ def epoch_timestamp(date_ns: Column | str = "date_ns") -> Column:
     )
 
 
+def utc_wall_time(unix_micros: Column | str) -> Column:
+    """Microseconds since 1970-01-01 UTC as a TIMESTAMP_NTZ of UTC wall time."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + _col(unix_micros) * F.expr(
+        "INTERVAL '0.000001' SECOND"
+    )
+
+
 def is_unknown_date(date_ns: Column | str = "date_ns") -> Column:
     """NULL, zero and Unix time zero are shown as unknown."""
     d = _col(date_ns)

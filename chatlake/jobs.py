@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.model import load_archive, read_table
+from chatlake.model import MESSAGE_SCHEMA, load_archive, read_table
+from chatlake.operators import approx as AP
+from chatlake.operators import captures as CP
+from chatlake.operators import identity as ID
 from chatlake.operators import contacts as C
 from chatlake.operators import conversations as V
 from chatlake.operators import diagnostics as D
@@ -18,6 +21,8 @@ from chatlake.plans import pipelines as P
 from chatlake.session import run_dir
 from chatlake.sinks import export as X
 from chatlake.sources import catalog as G
+from chatlake.sources import ingest as IN
+from chatlake.streaming import jobs as S
 
 
 def _archive(spark: SparkSession, data_dir: str):
@@ -283,3 +288,118 @@ def conversation_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "conversation_table_export")
     X.write_conversation_table(V.export_rows(V.conversation_extract(_archive(spark, data_dir))), out)
     return X.read_conversation_table(spark, out)
+
+
+# Captures across one device --------------------------------------------------
+
+
+def capture_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable captures per device in time order with message counts."""
+    return CP.capture_catalog(_archive(spark, data_dir))
+
+
+def snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all captures of each device into one table keyed by (device_id, guid),
+    write it, and return it read back."""
+    out = run_dir(spark, "snapshot_merge")
+    merged = CP.snapshot_merge(_archive(spark, data_dir))
+    merged.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(merged.schema).parquet(out)
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages added, removed, changed and newly read between consecutive captures."""
+    return CP.snapshot_diff(_archive(spark, data_dir))
+
+
+def device_conversation_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device contact's conversation over all captures merged."""
+    return CP.device_conversation_extract(_archive(spark, data_dir))
+
+
+def identifier_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contact identifier: handles, archives, devices and distinct messages."""
+    return CP.identifier_rollup(_archive(spark, data_dir))
+
+
+def handle_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handles of all archives grouped into the same contact through shared identifiers."""
+    return ID.handle_identity_components(read_table(spark, data_dir, "handle"))
+
+
+# Approximate aggregates ------------------------------------------------------
+
+
+def approx_distinct_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_distinct_identifiers(read_table(spark, data_dir, "handle"))
+
+
+def approx_contact_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_contact_volume_quantiles(_archive(spark, data_dir))
+
+
+def approx_top_contacts(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    return AP.approx_top_contacts(_archive(spark, data_dir), limit)
+
+
+# Ingest ----------------------------------------------------------------------
+
+
+def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every readable archive into a new store; report rows per archive and table."""
+    return IN.archive_ingest(spark, _archive(spark, data_dir), run_dir(spark, "archive_store"))
+
+
+def archive_ingest_incremental(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load archives not yet committed to ``store`` (a new store by default)."""
+    target = store or run_dir(spark, "archive_store")
+    return IN.archive_ingest_incremental(spark, _archive(spark, data_dir), target)
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = run_dir(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message table's files in ``data_dir`` as a stream."""
+    return S.message_stream(spark, data_dir, file_glob="message.parquet")
+
+
+def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the message table into a store; return the store read back."""
+    out, ckpt = _stream_dirs(spark, "message_stream_ingest")
+    S.run_until_caught_up(S.start_message_ingest(_message_stream(spark, data_dir), out, ckpt))
+    return spark.read.parquet(out).select(*[f.name for f in MESSAGE_SCHEMA.fields])
+
+
+def streaming_message_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream messages, enrich each, and return the written rows."""
+    out, ckpt = _stream_dirs(spark, "streaming_message_enrich")
+    S.run_until_caught_up(S.start_message_enrich(_message_stream(spark, data_dir), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def streaming_contact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream messages against static links; return the contact statistics table."""
+    out, ckpt = _stream_dirs(spark, "streaming_contact_stats")
+    stream = _message_stream(spark, data_dir)
+    S.run_until_caught_up(S.start_contact_stats(stream, _archive(spark, data_dir), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream messages; return messages per archive and day."""
+    out, ckpt = _stream_dirs(spark, "streaming_daily_volume")
+    S.run_until_caught_up(S.start_daily_volume(_message_stream(spark, data_dir), out, ckpt))
+    return spark.read.parquet(out)
+
+
+def streaming_windowed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream messages; return the hourly windows finalised by the watermark."""
+    out, ckpt = _stream_dirs(spark, "streaming_windowed_volume")
+    S.run_until_caught_up(S.start_windowed_volume(_message_stream(spark, data_dir), out, ckpt))
+    return spark.read.parquet(out)

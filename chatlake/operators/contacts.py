@@ -12,7 +12,8 @@ from chatlake.plans.ordering import first_k_within, number_within
 
 HANDLE_COLUMNS = ["archive_id", "handle_id", "contact_identifier", "uncanonicalized_id", "handle_service"]
 STAT_COLUMNS = ["message_count", "text_message_count", "last_message_date"]
-RANK_ORDER = [F.col("message_count").desc(), F.col("handle_id").asc()]
+def rank_order() -> list:
+    return [F.col("message_count").desc(), F.col("handle_id").asc()]
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -103,8 +104,8 @@ def rank_contacts(stats: DataFrame, limit: int | None = 50) -> DataFrame:
     """Per archive, rank = 1, 2, ... by message_count descending then
     handle_id; keep rank <= limit (None or negative keeps all)."""
     if limit is None or limit < 0:
-        return number_within(stats, ["archive_id"], RANK_ORDER, name="rank")
-    return first_k_within(stats, ["archive_id"], RANK_ORDER, limit, name="rank")
+        return number_within(stats, ["archive_id"], rank_order(), name="rank")
+    return first_k_within(stats, ["archive_id"], rank_order(), limit, name="rank")
 
 
 def search_contacts(a: Archive, term: str = "", limit: int | None = 50) -> DataFrame:

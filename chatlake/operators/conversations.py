@@ -16,7 +16,8 @@ from chatlake.model import CONTACT, Archive
 from chatlake.operators.links import message_contact_links, message_dedup
 from chatlake.plans.ordering import first_k_within, number_within
 
-TIMELINE_ORDER = [F.col("date_ns").asc_nulls_first(), F.col("message_id").asc()]
+def timeline_order() -> list:
+    return [F.col("date_ns").asc_nulls_first(), F.col("message_id").asc()]
 
 RECORD_COLUMNS = [
     "text",
@@ -52,6 +53,18 @@ CONVERSATION_COLUMNS = [
 ]
 
 
+def add_enrichment(df: DataFrame, tz: str = "UTC", keep_blobs: bool = False) -> DataFrame:
+    """Add recovered text, its source, display text, kind and readable date to
+    rows that carry the message columns; the blobs are dropped unless kept."""
+    out = with_message_text(df).select(
+        "*",
+        display_text().alias("display_text"),
+        message_kind().alias("kind"),
+        readable_date("date_ns", tz).alias("readable_date"),
+    )
+    return out if keep_blobs else out.drop("attributed_body", "payload_data", "text")
+
+
 def enriched_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     """Each message with recovered text, its source, display text, kind and
     readable date; the blobs are dropped here, before any fan-out."""
@@ -68,22 +81,7 @@ def enriched_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
         "balloon_bundle_id",
         "associated_message_type",
     )
-    out = with_message_text(base)
-    return out.select(
-        "archive_id",
-        "message_id",
-        "date_ns",
-        "is_from_me",
-        "service",
-        "cache_has_attachments",
-        "balloon_bundle_id",
-        "associated_message_type",
-        "extracted_text",
-        "source",
-        display_text().alias("display_text"),
-        message_kind().alias("kind"),
-        readable_date("date_ns", tz).alias("readable_date"),
-    )
+    return add_enrichment(base, tz)
 
 
 def contact_messages(a: Archive, contacts: DataFrame | None = None) -> DataFrame:
@@ -113,8 +111,8 @@ def _with_dates(a: Archive, pairs: DataFrame) -> DataFrame:
 
 def _numbered(rows: DataFrame, limit: int | None) -> DataFrame:
     if limit is not None and limit > 0:
-        return first_k_within(rows, CONTACT, TIMELINE_ORDER, limit)
-    return number_within(rows, CONTACT, TIMELINE_ORDER)
+        return first_k_within(rows, CONTACT, timeline_order(), limit)
+    return number_within(rows, CONTACT, timeline_order())
 
 
 def timeline(a: Archive, contacts: DataFrame | None = None, limit: int | None = None) -> DataFrame:

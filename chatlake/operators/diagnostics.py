@@ -15,7 +15,8 @@ from chatlake.operators.links import existing_contents, existing_members
 from chatlake.plans.ordering import first_k_within, running_max_before
 from chatlake.sources.catalog import message_counts, ok_archives
 
-EMPTY_SAMPLE_ORDER = [F.col("date_ns").asc_nulls_first(), F.col("message_id").asc(), F.col("chat_id").asc()]
+def empty_sample_order() -> list:
+    return [F.col("date_ns").asc_nulls_first(), F.col("message_id").asc(), F.col("chat_id").asc()]
 
 
 def _count_if(cond) -> F.Column:
@@ -138,7 +139,7 @@ def empty_links(a: Archive, contacts: DataFrame | None = None) -> DataFrame:
 
 def empty_sample(a: Archive, limit: int = 10, contacts: DataFrame | None = None) -> DataFrame:
     """Per contact, the earliest ``limit`` links to text-less messages."""
-    ranked = first_k_within(empty_links(a, contacts), CONTACT, EMPTY_SAMPLE_ORDER, limit)
+    ranked = first_k_within(empty_links(a, contacts), CONTACT, empty_sample_order(), limit)
     return ranked.select(*CONTACT, "seq", "chat_id", "message_id", "date_ns")
 
 
