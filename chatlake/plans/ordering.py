@@ -15,6 +15,9 @@ instead:
    window over it gives each slice its offset within the group.
 4. The offset is joined back on (group, slice) and added.
 
+The tagged rows are checkpointed to the shared folder, so the slices are
+computed once and survive the loss of executors.
+
 Every step is a bounded-size task, and the result is identical to the plain
 window.  When only the first ``k`` rows of each group are wanted, use
 ``first_k_within`` instead: Spark then limits each group on the map side
@@ -28,14 +31,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlake.session import shared_dir
+
 _SLICE = "__slice"
 _LOCAL = "__local"
 
 
 def _range_slices(df: DataFrame, group: Sequence[str], order: Sequence[Column], slices: int | None):
+    """Rows tagged with their range slice, written once to the shared folder.
+
+    The slice of a row depends on range bounds that Spark samples when the
+    exchange runs.  Both consumers below (per-slice numbering and slice sizes)
+    must see the same slices, so the tagged rows are checkpointed: they are
+    computed by one exchange, stored reliably, and read by both.
+    """
+    shared_dir(df.sparkSession)
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    return df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id())
+    return df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
 
 
 def number_within(

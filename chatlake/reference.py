@@ -1,22 +1,35 @@
-"""SQL that states what a query returns, kept as ``<query>.sql`` beside the
-operator code that computes it.  The statements run in DuckDB over the same
-tables registered as views under their names, and tests compare them with the
-Spark results."""
+"""SQL that states what a query returns, for checking the Spark results.
+
+Each ``*_sql`` module beside an operator module holds one upper-case constant
+per query it can state, named after the query.  The statements run in DuckDB
+over the same tables registered as views under their table names.  Queries
+whose result cannot be stated exactly (estimates, open-ended outputs) have no
+entry.
+"""
 
 from __future__ import annotations
 
-from functools import lru_cache
-from pathlib import Path
+import importlib
 
-_ROOT = Path(__file__).resolve().parent
+_MODULES = (
+    "chatlake.operators.contacts_sql",
+    "chatlake.operators.conversations_sql",
+    "chatlake.operators.diagnostics_sql",
+    "chatlake.operators.captures_sql",
+    "chatlake.sources.catalog_sql",
+)
 
 
-@lru_cache(maxsize=None)
-def _index() -> dict[str, Path]:
-    return {p.stem: p for p in _ROOT.rglob("*.sql")}
+def all_reference_sql() -> dict[str, str]:
+    out: dict[str, str] = {}
+    for name in _MODULES:
+        module = importlib.import_module(name)
+        for attr, value in vars(module).items():
+            if attr.isupper() and not attr.startswith("_") and isinstance(value, str):
+                out[attr.lower()] = value
+    return out
 
 
 def reference_sql(name: str) -> str | None:
     """The SQL for query ``name``, or None when the query has none."""
-    path = _index().get(name)
-    return path.read_text() if path else None
+    return all_reference_sql().get(name)
