@@ -9,8 +9,9 @@ instead:
 1. ``repartitionByRange`` on (group, order) cuts the sorted key space into
    ranges of similar size; a hot group spans many ranges.  The range index of a
    row (its ``spark_partition_id``) is its slice.
-2. A window over (group, slice) numbers rows inside each slice.  A slice is
-   never larger than one range partition.
+2. Rows are numbered inside each slice (a slice is never larger than one
+   range partition): by position for ``number_within``, by a window over
+   (group, slice) for running aggregates.
 3. Slice sizes per group are a small table (one row per group and slice); a
    window over it gives each slice its offset within the group.
 4. The offset is joined back on (group, slice) and added.
@@ -34,21 +35,28 @@ from pyspark.sql import functions as F
 from chatlake.session import shared_dir
 
 _SLICE = "__slice"
-_LOCAL = "__local"
+_POS = "__pos"
 
 
-def _range_slices(df: DataFrame, group: Sequence[str], order: Sequence[Column], slices: int | None):
+def _range_slices(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], slices: int | None, positions: bool = False
+):
     """Rows tagged with their range slice, written once to the shared folder.
 
     The slice of a row depends on range bounds that Spark samples when the
-    exchange runs.  Both consumers below (per-slice numbering and slice sizes)
-    must see the same slices, so the tagged rows are checkpointed: they are
-    computed by one exchange, stored reliably, and read by both.
+    exchange runs.  Every consumer must see the same slices, so the tagged rows
+    are checkpointed: computed by one exchange, stored reliably, read by all.
+    With ``positions`` the rows are also sorted inside each slice and tagged
+    with their position there (``monotonically_increasing_id`` counts rows in
+    the order a task produces them).
     """
     shared_dir(df.sparkSession)
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    return df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
+    ranged = df.repartitionByRange(n, *keys)
+    if positions:
+        ranged = ranged.sortWithinPartitions(*keys).withColumn(_POS, F.monotonically_increasing_id())
+    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint()
 
 
 def number_within(
@@ -64,22 +72,28 @@ def number_within(
     otherwise be arbitrary on ties.  ``group`` may be empty for a global
     numbering.  Group keys must not be NULL.  ``slices`` defaults to the
     shuffle partition count.
+
+    Inside a slice, rows of one group are consecutive and sorted, so a row's
+    number within its slice is its position minus the group's first position
+    there; no window or further shuffle of the rows is needed.
     """
     group = list(group)
-    sliced = _range_slices(df, group, order, slices)
-    local_window = Window.partitionBy(*group, _SLICE).orderBy(*order)
-    sliced = sliced.withColumn(_LOCAL, F.row_number().over(local_window))
-    sizes = sliced.groupBy(*group, _SLICE).agg(F.max(_LOCAL).alias("__size"))
+    sliced = _range_slices(df, group, order, slices, positions=True)
+    sizes = sliced.groupBy(*group, _SLICE).agg(
+        F.count(F.lit(1)).alias("__size"), F.min(_POS).alias("__first")
+    )
     before = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(_SLICE)
     offsets = sizes.select(
         *group,
         _SLICE,
+        "__first",
         F.coalesce(
             F.sum("__size").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__offset"),
     )
     joined = sliced.join(offsets, on=group + [_SLICE], how="inner")
-    return joined.select(*df.columns, (F.col("__offset") + F.col(_LOCAL)).cast("int").alias(name))
+    number = F.col("__offset") + (F.col(_POS) - F.col("__first")) + F.lit(1)
+    return joined.select(*df.columns, number.cast("int").alias(name))
 
 
 def running_max_before(
