@@ -16,9 +16,11 @@ from chatlake.model import CONTACT, Archive
 from chatlake.operators.links import message_contact_links, message_dedup
 from chatlake.plans.ordering import first_k_within, number_within
 
+
 def timeline_order() -> list:
     return [F.col("date_ns").asc_nulls_first(), F.col("message_id").asc()]
 
+
 RECORD_COLUMNS = [
     "text",
     "attributed_body",

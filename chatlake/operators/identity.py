@@ -9,6 +9,7 @@ propagation:
     value label  = least label of the handles carrying the value
     handle label = least of its own label and its values' labels
 
+plus one pointer jump (a handle takes the label of its label's handle),
 repeated until no label changes.  Each round is two aggregations with
 map-side partial minimums, so a value shared by a huge number of handles does
 not concentrate in one task, and the labels of each round are checkpointed to
@@ -51,13 +52,19 @@ def handle_identity_components(handles: DataFrame, max_rounds: int = MAX_ROUNDS)
     for _ in range(max_rounds):
         value_labels = edges.join(labels, "node", "inner").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = edges.join(value_labels, "value", "inner").groupBy("node").agg(F.min("vlabel").alias("offer"))
+        stepped = labels.withColumnRenamed("label", "label_before").join(offered, "node", "left").select(
+            "node", "label_before", F.least("label_before", F.coalesce("offer", "label_before")).alias("label")
+        ).checkpoint()
+        # Pointer jumping: a label names a handle of the same component, so
+        # that handle's label may be taken too; chains then shrink by half
+        # per round instead of by one link.
+        hop = stepped.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
         updated = (
-            labels.withColumnRenamed("label", "label_before")
-            .join(offered, "node", "left")
+            stepped.join(hop, stepped["label"] == hop["hop"], "left")
             .select(
                 "node",
-                F.least("label_before", F.coalesce("offer", "label_before")).alias("label"),
                 "label_before",
+                F.least("label", F.coalesce("hop_label", "label")).alias("label"),
             )
             .checkpoint()
         )
