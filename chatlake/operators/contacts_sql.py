@@ -63,3 +63,25 @@ CONTACT_DISTINCT_MESSAGE_COUNT = f"""
 SELECT archive_id, handle_id, count(*)::BIGINT AS link_rows, count(DISTINCT message_id)::BIGINT AS messages
 FROM ({Q.LINKS}) GROUP BY archive_id, handle_id
 """
+
+STREAMING_CONTACT_STATS = ACTIVE_CONTACTS
+
+# Handles linked through a shared identifier value, closed transitively.
+HANDLE_IDENTITY_COMPONENTS = """
+WITH RECURSIVE
+vals AS (
+  SELECT archive_id, handle_id, contact_identifier AS v FROM handle WHERE contact_identifier IS NOT NULL
+  UNION SELECT archive_id, handle_id, uncanonicalized_id FROM handle WHERE uncanonicalized_id IS NOT NULL),
+edges AS (
+  SELECT DISTINCT a.archive_id AS a1, a.handle_id AS h1, b.archive_id AS a2, b.handle_id AS h2
+  FROM vals a JOIN vals b ON a.v = b.v),
+reach(a1, h1, a2, h2) AS (
+  SELECT archive_id, handle_id, archive_id, handle_id FROM handle
+  UNION
+  SELECT r.a1, r.h1, e.a2, e.h2 FROM reach r JOIN edges e ON e.a1 = r.a2 AND e.h1 = r.h2),
+comp AS (
+  SELECT a1 AS archive_id, h1 AS handle_id, min((a2, h2)) AS root, count(DISTINCT (a2, h2))::BIGINT AS component_size
+  FROM reach GROUP BY a1, h1)
+SELECT archive_id, handle_id, root[1] AS component_archive_id, root[2] AS component_handle_id, component_size
+FROM comp
+"""

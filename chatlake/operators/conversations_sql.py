@@ -150,3 +150,30 @@ WHERE NOT EXISTS (
   SELECT 1 FROM chat_message_join cmj JOIN chat c ON c.archive_id = cmj.archive_id AND c.chat_id = cmj.chat_id
   WHERE cmj.archive_id = e.archive_id AND cmj.message_id = e.message_id)
 """
+
+MESSAGE_STREAM_INGEST = "SELECT * FROM message"
+
+STREAMING_DAILY_VOLUME = f"""
+SELECT archive_id, CAST({Q.epoch_ts('date_ns')} AS DATE) AS day, count(*)::BIGINT AS messages,
+  (count(*) FILTER (WHERE coalesce(is_from_me, 0) <> 0))::BIGINT AS from_me
+FROM message WHERE NOT {Q.unknown_date('date_ns')} GROUP BY ALL
+"""
+
+_BEST = f"""
+SELECT * FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY archive_id ORDER BY message_count DESC, handle_id) AS r
+  FROM (
+    SELECT h.archive_id, h.handle_id, h.contact_identifier, count(*)::BIGINT AS message_count,
+      (count(*) FILTER (WHERE m.text IS NOT NULL AND m.text <> ''))::BIGINT AS text_message_count
+    FROM ({Q.LINKS}) l
+    JOIN message m ON m.archive_id = l.archive_id AND m.message_id = l.message_id
+    JOIN handle h ON h.archive_id = l.archive_id AND h.handle_id = l.handle_id
+    GROUP BY ALL) s)
+WHERE r = 1
+"""
+
+SEARCH_AND_EXPORT = f"""
+SELECT c.* FROM ({CSV_EXPORT}) c
+JOIN ({EXPORT_NAME}) n ON n.archive_id = c.archive_id AND n.export_name = c.export_name
+JOIN ({_BEST}) b ON b.archive_id = n.archive_id AND b.handle_id = n.handle_id
+"""

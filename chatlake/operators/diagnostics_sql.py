@@ -90,3 +90,28 @@ SELECT c.archive_id, c.chat_id, c.style, c.display_name,
    WHERE j.archive_id = c.archive_id AND j.chat_id = c.chat_id)::BIGINT AS messages
 FROM chat c
 """
+
+CONTACT_ANALYSIS = f"""
+WITH best AS (
+  SELECT * FROM (
+    SELECT s.*, row_number() OVER (PARTITION BY archive_id ORDER BY message_count DESC, handle_id) AS r
+    FROM (
+      SELECT h.archive_id, h.handle_id, h.contact_identifier, count(*)::BIGINT AS message_count,
+        (count(*) FILTER (WHERE m.text IS NOT NULL AND m.text <> ''))::BIGINT AS text_message_count
+      FROM ({Q.LINKS}) l
+      JOIN message m ON m.archive_id = l.archive_id AND m.message_id = l.message_id
+      JOIN handle h ON h.archive_id = l.archive_id AND h.handle_id = l.handle_id
+      GROUP BY ALL) s)
+  WHERE r = 1),
+cov AS (
+  SELECT p.archive_id, p.handle_id,
+    count({Q.extracted_text('m')})::BIGINT AS with_text, count(*)::BIGINT AS messages
+  FROM (SELECT DISTINCT archive_id, handle_id, message_id FROM ({Q.LINKS})) p
+  JOIN message m ON m.archive_id = p.archive_id AND m.message_id = p.message_id
+  GROUP BY ALL)
+SELECT b.archive_id, b.handle_id, b.contact_identifier, b.message_count, b.text_message_count,
+  c.with_text, c.messages, s.seq AS sample_seq, s.message_id AS sample_message_id
+FROM best b
+JOIN cov c ON c.archive_id = b.archive_id AND c.handle_id = b.handle_id
+LEFT JOIN ({EMPTY_SAMPLE}) s ON s.archive_id = b.archive_id AND s.handle_id = b.handle_id
+"""
