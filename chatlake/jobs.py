@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatlake.functions import dates as DT
 from chatlake.model import MESSAGE_SCHEMA, load_archive, read_table
 from chatlake.operators import approx as AP
 from chatlake.operators import captures as CP
@@ -147,42 +148,47 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plain_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's plain text stripped of white space; blank becomes NULL."""
     return D.plain_text_clean(_messages(spark, data_dir))
 
 
 def rich_text_recover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable text recovered from each marked rich-text blob."""
     return D.rich_text_recover(_messages(spark, data_dir))
 
 
 def blob_utf8_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unmarked payload blob decoded as strict UTF-8."""
     return D.blob_utf8_decode(_messages(spark, data_dir))
 
 
 def message_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's recovered text and the column it came from."""
     return D.message_text(_messages(spark, data_dir))
 
 
 def display_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's recovered text, or a placeholder naming its kind."""
     return V.enriched_messages(_messages(spark, data_dir)).select("archive_id", "message_id", "display_text")
 
 
 def epoch_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chatlake.functions.dates import epoch_timestamp as ts
-
-    return _messages(spark, data_dir).select("archive_id", "message_id", ts("date_ns").alias("ts"))
+    """Each message's raw date as a UTC wall-time timestamp."""
+    return _messages(spark, data_dir).select("archive_id", "message_id", DT.epoch_timestamp("date_ns").alias("ts"))
 
 
 def readable_date(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    from chatlake.functions.dates import readable_date as rd
-
-    return _messages(spark, data_dir).select("archive_id", "message_id", rd("date_ns", tz).alias("readable_date"))
+    """Each message's date as 'yyyy-MM-dd HH:mm:ss' in ``tz``, or 'Unknown'."""
+    return _messages(spark, data_dir).select("archive_id", "message_id", DT.readable_date("date_ns", tz).alias("readable_date"))
 
 
 def payload_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attachment flag, payload size and hex dump of small payloads per message."""
     return D.payload_diagnostics(_messages(spark, data_dir))
 
 
 def export_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A path-safe, collision-free export file name per handle."""
     return P.export_names(_archive(spark, data_dir))
 
 
@@ -190,54 +196,67 @@ def export_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_text_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose raw text is NULL or ''."""
     return D.empty_text_filter(_messages(spark, data_dir)).select("archive_id", "message_id", "text")
 
 
 def text_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where message content is stored: five counts per archive."""
     return D.text_field_profile(_messages(spark, data_dir))
 
 
 def text_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per archive by the column that gave their text."""
     return D.text_source_breakdown(_messages(spark, data_dir))
 
 
 def placeholder_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per archive showing text or each placeholder."""
     return D.placeholder_breakdown(_messages(spark, data_dir))
 
 
 def app_bundle_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per archive and app bundle, with recovered text and payloads."""
     return D.app_bundle_usage(_messages(spark, data_dir))
 
 
 def empty_sample(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Per contact, the earliest links to messages without raw text."""
     return D.empty_sample(_archive(spark, data_dir), limit)
 
 
 def empty_message_report(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Per contact, diagnostics of its earliest messages without raw text."""
     return D.empty_message_report(_archive(spark, data_dir), None, limit)
 
 
 def contact_analysis(spark: SparkSession, data_dir: str, term: str = "") -> DataFrame:
+    """Counts, coverage and text-less sample of each archive's best match."""
     return P.contact_analysis(_archive(spark, data_dir), term)
 
 
 def dangling_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive, links to missing rows and messages no chat holds."""
     return D.dangling_link_report(_archive(spark, data_dir))
 
 
 def orphan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages no existing chat holds, with their display text."""
     return D.orphan_messages(_archive(spark, data_dir))
 
 
 def date_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive, missing, zero and unknown dates and the range of the rest."""
     return D.date_quality_profile(_messages(spark, data_dir))
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages dated more than a day before an earlier-written message."""
     return D.late_messages(_messages(spark, data_dir))
 
 
 def chat_membership_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chat, style, existing members and existing messages."""
     return D.chat_membership_profile(_archive(spark, data_dir))
 
 
@@ -245,22 +264,27 @@ def chat_membership_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and message count of every listed archive."""
     return G.archive_check(_archive(spark, data_dir))
 
 
 def archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared message columns of each readable archive."""
     return G.archive_schema(_archive(spark, data_dir))
 
 
 def message_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of each readable archive."""
     return G.message_total(_archive(spark, data_dir))
 
 
 def debug_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per readable archive: messages, declared columns and text-field counts."""
     return D.debug_profile(_archive(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which message columns readable archives declare, and their type variants."""
     return G.schema_drift_report(_archive(spark, data_dir))
 
 
@@ -331,14 +355,17 @@ def handle_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct contact identifiers per archive."""
     return AP.approx_distinct_identifiers(read_table(spark, data_dir, "handle"))
 
 
 def approx_contact_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of active contacts' message counts per archive."""
     return AP.approx_contact_volume_quantiles(_archive(spark, data_dir))
 
 
 def approx_top_contacts(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """Heaviest contacts per archive with bounded count error."""
     return AP.approx_top_contacts(_archive(spark, data_dir), limit)
 
 
