@@ -51,9 +51,10 @@ def _range_slices(
     the order a task produces them).
     """
     shared_dir(df.sparkSession)
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    ranged = df.repartitionByRange(n, *keys)
+    # Without an explicit count, adaptive execution may merge neighbouring small
+    # ranges; merged ranges are still contiguous, and the tags are computed once.
+    ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
     if positions:
         ranged = ranged.sortWithinPartitions(*keys).withColumn(_POS, F.monotonically_increasing_id())
     return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint()
@@ -71,7 +72,7 @@ def number_within(
     ``order`` must make rows of a group distinct, as ``row_number`` would
     otherwise be arbitrary on ties.  ``group`` may be empty for a global
     numbering.  Group keys must not be NULL.  ``slices`` defaults to the
-    shuffle partition count.
+    shuffle partition count, adjusted by adaptive execution.
 
     Inside a slice, rows of one group are consecutive and sorted, so a row's
     number within its slice is its position minus the group's first position
