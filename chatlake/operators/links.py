@@ -63,46 +63,41 @@ def contact_message_links(a: Archive) -> DataFrame:
 
     A handle without membership keeps one row with NULL chat and message; a
     membership to a missing chat gives NULL for both; a chat without contents,
-    or a link to a missing message, gives a NULL message.  Right-hand keys are
-    aliased so that a dangling key never leaks into the output.
+    or a link to a missing message, gives a NULL message.
+
+    Written as a union rather than a chain of left joins: the rows that match
+    all the way come from an inner join, which adaptive execution can split on
+    either side (a hot group chat's contents), and each kind of missing match
+    is an anti-join of narrow key tables.
     """
-    h = a.handle.select(*CONTACT).alias("h")
-    chj = a.chat_handle_join.select(
-        "archive_id", F.col("chat_id").alias("m_chat_id"), F.col("handle_id").alias("m_handle_id")
-    ).alias("chj")
-    c = a.chat.select(F.col("archive_id").alias("c_archive_id"), F.col("chat_id").alias("c_chat_id"))
-    cmj = a.chat_message_join.select(
-        F.col("archive_id").alias("j_archive_id"),
-        F.col("chat_id").alias("j_chat_id"),
-        F.col("message_id").alias("j_message_id"),
+    handles = a.handle.select(*CONTACT)
+    memberships = a.chat_handle_join.select("archive_id", "chat_id", "handle_id").join(handles, CONTACT, "left_semi")
+    chats = a.chat.select("archive_id", "chat_id")
+    to_chats = memberships.join(chats, ["archive_id", "chat_id"], "left_semi")
+    contents = a.chat_message_join.select("archive_id", "chat_id", "message_id")
+    messages = a.message.select("archive_id", F.col("message_id").alias("found_id"))
+    null_id = F.lit(None).cast("long")
+
+    no_membership = handles.join(memberships, CONTACT, "left_anti").select(
+        *CONTACT, null_id.alias("chat_id"), null_id.alias("message_id")
     )
-    m = a.message.select(
-        F.col("archive_id").alias("x_archive_id"), F.col("message_id").alias("x_message_id")
+    missing_chat = memberships.join(chats, ["archive_id", "chat_id"], "left_anti").select(
+        *CONTACT, null_id.alias("chat_id"), null_id.alias("message_id")
     )
-    out = (
-        h.join(
-            chj,
-            (F.col("h.archive_id") == F.col("chj.archive_id")) & (F.col("h.handle_id") == F.col("m_handle_id")),
-            "left",
-        )
-        .join(c, (F.col("c_archive_id") == F.col("h.archive_id")) & (F.col("c_chat_id") == F.col("m_chat_id")), "left")
-        .join(
-            cmj,
-            (F.col("j_archive_id") == F.col("h.archive_id")) & (F.col("j_chat_id") == F.col("c_chat_id")),
-            "left",
-        )
+    empty_chat = to_chats.join(contents, ["archive_id", "chat_id"], "left_anti").select(
+        *CONTACT, "chat_id", null_id.alias("message_id")
+    )
+    held = (
+        to_chats.join(contents, ["archive_id", "chat_id"], "inner")
         .join(
-            m,
-            (F.col("x_archive_id") == F.col("h.archive_id")) & (F.col("x_message_id") == F.col("j_message_id")),
+            messages,
+            (contents["archive_id"] == messages["archive_id"]) & (F.col("message_id") == F.col("found_id")),
             "left",
         )
+        .select(contents["archive_id"].alias("archive_id"), "handle_id", contents["chat_id"].alias("chat_id"),
+                F.col("found_id").alias("message_id"))
     )
-    return out.select(
-        F.col("h.archive_id").alias("archive_id"),
-        F.col("h.handle_id").alias("handle_id"),
-        F.col("c_chat_id").alias("chat_id"),
-        F.col("x_message_id").alias("message_id"),
-    )
+    return no_membership.unionByName(missing_chat).unionByName(empty_chat).unionByName(held)
 
 
 def message_dedup(links: DataFrame) -> DataFrame:
