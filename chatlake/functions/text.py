@@ -48,32 +48,34 @@ def clean_plain_text(text: Column | str) -> Column:
 
 def _as_bytes_text(blob: Column) -> Column:
     # ISO-8859-1 maps every byte to the code point of the same value, so byte
-    # ranges become character ranges and markers can be found with instr.
+    # ranges become character ranges for the regular expression.
     return F.decode(blob, "ISO-8859-1")
 
 
 def has_rich_text_marker(blob: Column | str) -> Column:
     """True when the blob contains one of the attributed-string markers."""
-    latin = _as_bytes_text(_col(blob))
-    tests = [F.instr(latin, marker) > 0 for marker in RICH_TEXT_MARKERS]
+    b = _col(blob)
+    tests = [F.contains(b, F.lit(marker.encode("ascii"))) for marker in RICH_TEXT_MARKERS]
     return tests[0] | tests[1]
 
 
+# A maximal run of printable bytes that does not start with a skipped prefix:
+# the look-behind anchors a match at the start of a run (so a run is never
+# matched from its middle), the look-ahead rejects the prefixes, and the
+# greedy repeat takes the run to its end.
+_QUALIFYING_RUN = "(?<![ -~])(?!%s)[ -~]{%d,}" % (
+    "|".join(SKIPPED_RUN_PREFIXES),
+    MIN_RUN_BYTES,
+)
+
+
 def longest_printable_run(blob: Column | str) -> Column:
     """The longest run of printable ASCII (0x20-0x7E) bytes of 21 or more that
-    starts with neither 'NS' nor '__kIM'; the earliest on a tie; NULL if none.
-
-    The regular expression is greedy, so each match is a maximal run.
-    """
-    latin = _as_bytes_text(_col(blob))
-    runs = F.regexp_extract_all(latin, F.lit("[ -~]{%d,}" % MIN_RUN_BYTES), 0)
-    kept = F.filter(
-        runs,
-        lambda r: ~(r.startswith(SKIPPED_RUN_PREFIXES[0]) | r.startswith(SKIPPED_RUN_PREFIXES[1])),
-    )
+    starts with neither 'NS' nor '__kIM'; the earliest on a tie; NULL if none."""
+    runs = F.regexp_extract_all(_as_bytes_text(_col(blob)), F.lit(_QUALIFYING_RUN), 0)
     # A strict '>' keeps the earlier run when two have the same length.
     longest = F.aggregate(
-        kept, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc)
+        runs, F.lit(""), lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc)
     )
     return F.nullif(longest, F.lit(""))
 
