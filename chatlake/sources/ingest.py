@@ -3,17 +3,19 @@ partitioned by ``archive_id``.
 
 Only readable archives (status 'ok' in the listing) are loaded.  A message
 column that an archive does not declare is NULL in all its rows, whatever the
-source holds.  Writes use dynamic partition overwrite, so rerunning a load
-replaces the partitions of the archives it loads and never duplicates rows.
+source holds.
 
-Incremental loads keep a commit log: a small Parquet dataset with one row per
-committed archive.  An archive's partitions are written first and its commit
-row last, so an archive stopped halfway is invisible (not in the log) and is
-rewritten whole by the next run.
+The store is append-only.  Every load writes a new run folder per table
+(``<table>/run=<id>/archive_id=<id>``) and then appends one commit row per
+archive to a small commit log; readers see, per archive, only the run of its
+latest commit.  A load stopped before its commit is therefore invisible, a
+rerun never duplicates rows, and nothing stored is ever deleted or replaced.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -44,7 +46,11 @@ DECLARED_NAMES = {
 
 COMMIT_LOG = "_committed"
 _COMMIT_SCHEMA = StructType(
-    [StructField("archive_id", StringType(), False), StructField("committed_at", TimestampNTZType(), True)]
+    [
+        StructField("archive_id", StringType(), False),
+        StructField("run", StringType(), False),
+        StructField("committed_at", TimestampNTZType(), True),
+    ]
 )
 
 
@@ -97,39 +103,54 @@ def _all_not_null(cols):
     return cond
 
 
-def write_tables(tables: dict[str, DataFrame], store: str) -> None:
-    """Write each table under ``store/<table>``, replacing only the archive
-    partitions present in the data (dynamic partition overwrite)."""
+def write_tables(tables: dict[str, DataFrame], store: str, run_id: str) -> None:
+    """Write each table under ``store/<table>/run=<run_id>``, partitioned by
+    archive.  Every run writes a new folder; nothing already stored is replaced."""
     for name, df in tables.items():
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("archive_id")
-            .parquet(f"{store}/{name}")
-        )
+        df.write.mode("errorifexists").partitionBy("archive_id").parquet(f"{store}/{name}/run={run_id}")
 
 
-def read_store(spark: SparkSession, store: str, committed_only: bool = False) -> dict[str, DataFrame]:
-    """The stored tables; with ``committed_only`` only archives in the commit log."""
-    out = {}
-    committed = read_commit_log(spark, store) if committed_only else None
-    for name in ARCHIVE_TABLES:
-        df = _read_table_or_empty(spark, f"{store}/{name}", name)
-        if committed is not None:
-            df = df.join(committed.select("archive_id"), "archive_id", "left_semi")
-        out[name] = df
-    return out
+def commit(spark: SparkSession, archives: DataFrame, store: str, run_id: str) -> None:
+    """Make ``run_id`` the current run of ``archives``: one appended commit row each.
 
+    The append is one job commit, so either all of the run's archives become
+    visible or none do."""
+    (
+        archives.select("archive_id")
+        .withColumn("run", F.lit(run_id))
+        .withColumn("committed_at", F.localtimestamp().cast("timestamp_ntz"))
+        .write.mode("append")
+        .parquet(f"{store}/{COMMIT_LOG}")
+    )
 
-def _read_table_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
-    schema = TABLE_SCHEMAS[name]
+
+def read_commit_log(spark: SparkSession, store: str) -> DataFrame:
+    """The current run of every committed archive: its latest commit."""
     try:
-        df = spark.read.schema(schema).parquet(path)
+        log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{store}/{COMMIT_LOG}")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        df = spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
+        return spark.createDataFrame([], "archive_id string, run string")
+    latest = F.max_by(F.col("run"), F.struct("committed_at", "run"))
+    return log.groupBy("archive_id").agg(latest.alias("run"))
+
+
+def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
+    """The stored tables: for each archive, the rows of its current run only."""
+    current = read_commit_log(spark, store)
+    out = {}
+    for name in ARCHIVE_TABLES:
+        schema = TABLE_SCHEMAS[name]
+        with_run = StructType(list(schema.fields) + [StructField("run", StringType(), True)])
+        try:
+            df = spark.read.schema(with_run).parquet(f"{store}/{name}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+            df = spark.createDataFrame([], with_run)
+        out[name] = df.join(current, ["archive_id", "run"], "left_semi").select(*[f.name for f in schema.fields])
+    return out
 
 
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame], archives: DataFrame) -> DataFrame:
@@ -138,9 +159,7 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame], archives: Data
     for name, df in tables.items():
         c = df.groupBy("archive_id").agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
-    per_table = [
-        archives.select("archive_id").withColumn("table_name", F.lit(n)) for n in ARCHIVE_TABLES
-    ]
+    per_table = [archives.select("archive_id").withColumn("table_name", F.lit(n)) for n in ARCHIVE_TABLES]
     grid = per_table[0]
     for p in per_table[1:]:
         grid = grid.unionByName(p)
@@ -150,46 +169,39 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame], archives: Data
 
 
 def archive_ingest(spark: SparkSession, a: Archive, store: str) -> DataFrame:
-    """Load every readable archive into ``store`` and report rows per archive and table.
+    """Load every readable archive into ``store`` as a new run, commit it, and
+    report rows per archive and table.
 
-    The report is computed from the written store, so it states what was stored.
+    The report is read from the committed store, so it states what was stored.
+    Rerunning writes another run and moves every archive to it; a run stopped
+    before its commit stays invisible.
     """
     archives = ok_archives(a.archive_files).select("archive_id")
-    write_tables(readable_tables(a, archives), store)
-    return row_counts(spark, read_store(spark, store), archives)
-
-
-def read_commit_log(spark: SparkSession, store: str) -> DataFrame:
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{store}/{COMMIT_LOG}").select("archive_id").distinct()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], _COMMIT_SCHEMA).select("archive_id")
+    run_id = uuid.uuid4().hex
+    write_tables(readable_tables(a, archives), store, run_id)
+    commit(spark, archives, store, run_id)
+    stored = read_store(spark, store)
+    return row_counts(spark, {n: df.join(archives, "archive_id", "left_semi") for n, df in stored.items()}, archives)
 
 
 def archive_ingest_incremental(spark: SparkSession, a: Archive, store: str) -> DataFrame:
     """Load only readable archives not yet committed to ``store``; report the
     store's rows per readable archive and table after the run.
 
-    Steps: find pending archives (readable, not in the commit log); write their
-    partitions with dynamic overwrite (replacing any half-written partitions of
-    a stopped run); then append their commit rows.  The commit log append is a
-    single job commit, so an archive is either committed whole or not at all.
+    Pending archives (readable, not committed) are written as a new run and
+    then committed.  A run stopped before its commit leaves rows no reader
+    sees; the next run loads those archives again, whole.
     """
     shared_dir(spark)
     readable = ok_archives(a.archive_files).select("archive_id")
-    committed = read_commit_log(spark, store)
+    committed = read_commit_log(spark, store).select("archive_id")
     # Frozen in the shared folder: the commit log changes below, and the set
     # of archives this run loads must not change with it.
     pending = readable.join(committed, "archive_id", "left_anti").checkpoint()
     if not pending.isEmpty():
-        write_tables(readable_tables(a, pending), store)
-        (
-            pending.withColumn("committed_at", F.localtimestamp().cast("timestamp_ntz"))
-            .write.mode("append")
-            .parquet(f"{store}/{COMMIT_LOG}")
-        )
-    stored = read_store(spark, store, committed_only=True)
+        run_id = uuid.uuid4().hex
+        write_tables(readable_tables(a, pending), store, run_id)
+        commit(spark, pending, store, run_id)
+    stored = read_store(spark, store)
     current = {name: df.join(readable, "archive_id", "left_semi") for name, df in stored.items()}
     return row_counts(spark, current, readable)

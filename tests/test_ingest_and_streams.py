@@ -38,9 +38,11 @@ def test_full_ingest_counts_and_nulls_undeclared_columns(spark, sf001):
         .select("archive_id")
     )
     assert stored["message"].join(undeclared, "archive_id").where(F.col("payload_data").isNotNull()).count() == 0
-    # Rerunning replaces partitions and never duplicates rows.
+    # Rerunning writes a new run and never duplicates rows; a stopped run stays invisible.
+    IN.write_tables(IN.readable_tables(a), store, "stopped-run")
     again = IN.archive_ingest(spark, a, store)
     assert _bag(again) == _bag(report)
+    assert IN.read_store(spark, store)["message"].count() == stored["message"].count()
 
 
 def test_incremental_ingest_after_a_stop_equals_full(spark, sf001):
@@ -55,12 +57,12 @@ def test_incremental_ingest_after_a_stop_equals_full(spark, sf001):
     IN.archive_ingest_incremental(spark, half, store)
     # A stopped run: partitions of two more archives written, commit never made.
     stopped = spark.createDataFrame([(x,) for x in ok[len(ok) // 2 : len(ok) // 2 + 2]], "archive_id string")
-    IN.write_tables(IN.readable_tables(a, stopped), store)
+    IN.write_tables(IN.readable_tables(a, stopped), store, "stopped-run")
     # The restart loads the rest and commits every archive exactly once.
     final = IN.archive_ingest_incremental(spark, a, store)
     assert _bag(final) == _bag(full)
     for name in ARCHIVE_TABLES:
-        got = IN.read_store(spark, store, committed_only=True)[name]
+        got = IN.read_store(spark, store)[name]
         want = IN.read_store(spark, full_store)[name]
         assert got.count() == want.count()
         assert got.exceptAll(want).count() == 0
