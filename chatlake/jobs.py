@@ -414,15 +414,16 @@ def streaming_contact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages against static links; return the contact statistics table."""
     out, ckpt = _stream_dirs(spark, "streaming_contact_stats")
     stream = _message_stream(spark, data_dir)
-    S.run_until_caught_up(S.start_contact_stats(stream, _archive(spark, data_dir), out, ckpt))
-    return spark.read.parquet(out)
+    a = _archive(spark, data_dir)
+    S.run_until_caught_up(S.start_contact_stats(stream, a, out, ckpt))
+    return S.read_contact_stats(spark, a, out)
 
 
 def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages; return messages per archive and day."""
     out, ckpt = _stream_dirs(spark, "streaming_daily_volume")
     S.run_until_caught_up(S.start_daily_volume(_message_stream(spark, data_dir), out, ckpt))
-    return spark.read.parquet(out)
+    return S.read_daily_volume(spark, out)
 
 
 def streaming_windowed_volume(spark: SparkSession, data_dir: str) -> DataFrame:

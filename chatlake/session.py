@@ -4,7 +4,8 @@ On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach
 (HDFS, object storage, a shared mount).  Jobs that must write (exports, the
 ingested store, streaming progress) put their output under it, and operators
 that cut lineage use reliable ``checkpoint()`` into it.  A machine-local
-temporary folder is used only when the setting is unset, as in local tests.
+temporary folder is used only when the setting is unset in local mode, as in
+tests; on a cluster an unset setting is an error.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; on a cluster it must name storage every executor can reach"
+            )
         configured = tempfile.mkdtemp(prefix="chatlake-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -3,14 +3,14 @@
 Messages are read as a file stream of Parquet (``message_stream``); static
 tables (contacts, chats, links) are read as batch DataFrames.  Every job keeps
 its progress in a checkpoint folder, so a stopped job restarts where it left
-off; sinks are either the exactly-once file sink or ``foreachBatch`` writes
-that are idempotent per batch.  ``run_until_caught_up`` processes whatever is
+off.  Sinks only ever add files: the exactly-once file sink, or
+``foreachBatch`` update logs whose readers take each key's latest row.  ``run_until_caught_up`` processes whatever is
 available and stops, which is how the batch entry points drive them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -91,21 +91,34 @@ def start_message_enrich(stream: DataFrame, out: str, checkpoint: str, tz: str =
     )
 
 
-def _overwrite_each_batch(path: str):
+def _append_updates(path: str):
+    """A ``foreachBatch`` writer that appends the batch's updated rows, tagged
+    with the batch id.  Nothing written is ever replaced: a batch that runs
+    again after a restart appends identical rows with the same id."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
     return write
 
 
-def start_contact_stats(stream: DataFrame, a: Archive, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep active-contact statistics current as messages arrive.
+def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The current table behind an update log: per key, the row of the latest batch.
+
+    A key has at most one row per batch, so each window group is small."""
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return updates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
 
-    The stream is aggregated per chat (links, links with raw text, latest raw
-    date) in state; each batch then joins the small per-chat table to the
-    static memberships and contacts and rewrites the result table.  A message
-    of a group chat is thereby counted once per member without fanning the
-    stream out to members.
+
+def start_contact_stats(stream: DataFrame, a: Archive, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep per-chat link statistics current as messages arrive.
+
+    The stream is joined to the static chat contents and aggregated per chat
+    (links, links with raw text, latest raw date); each batch appends the chats
+    it changed to an update log at ``out``.  ``read_contact_stats`` turns the
+    log into active-contact statistics by joining the small per-chat table to
+    memberships, so a group chat's messages are counted once per member without
+    fanning the stream out to members.
     """
     flags = stream.select(
         "archive_id", "message_id", is_nonempty("text").cast("long").alias("has_text"), "date_ns"
@@ -120,36 +133,42 @@ def start_contact_stats(stream: DataFrame, a: Archive, out: str, checkpoint: str
             F.max("date_ns").alias("last_date"),
         )
     )
-    members = existing_members(a)
-    handles = a.handle.select(*HANDLE_COLUMNS)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        per_handle = (
-            members.join(batch, ["archive_id", "chat_id"], "inner")
-            .groupBy(*CONTACT)
-            .agg(
-                F.sum("links").cast("long").alias("message_count"),
-                F.sum("text_links").cast("long").alias("text_message_count"),
-                F.max("last_date").alias("last_message_date"),
-            )
-        )
-        result = handles.join(per_handle, CONTACT, "inner").where(F.col("message_count") > 0)
-        result.write.mode("overwrite").parquet(out)
-
     return (
-        per_chat.writeStream.outputMode("complete")
-        .foreachBatch(write)
+        per_chat.writeStream.outputMode("update")
+        .foreachBatch(_append_updates(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_contact_stats(spark: SparkSession, a: Archive, out: str) -> DataFrame:
+    """Active-contact statistics from the per-chat update log written by
+    ``start_contact_stats``."""
+    per_chat = latest_rows(spark.read.parquet(out), ["archive_id", "chat_id"])
+    per_handle = (
+        existing_members(a)
+        .join(per_chat, ["archive_id", "chat_id"], "inner")
+        .groupBy(*CONTACT)
+        .agg(
+            F.sum("links").cast("long").alias("message_count"),
+            F.sum("text_links").cast("long").alias("text_message_count"),
+            F.max("last_date").alias("last_message_date"),
+        )
+    )
+    return (
+        a.handle.select(*HANDLE_COLUMNS)
+        .join(per_handle, CONTACT, "inner")
+        .where(F.col("message_count") > 0)
+    )
+
+
 def start_daily_volume(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Messages per archive and UTC calendar day, late arrivals included.
 
     No watermark: a day stays open for late messages.  State holds one row
     per archive and day, which grows with calendar time, not message volume.
+    Each batch appends the days it changed to an update log at ``out``.
     """
     dated = stream.where(~is_unknown_date("date_ns")).select(
         "archive_id", F.to_date(epoch_timestamp("date_ns")).alias("day"), "is_from_me"
@@ -158,14 +177,21 @@ def start_daily_volume(stream: DataFrame, out: str, checkpoint: str) -> Streamin
         F.count(F.lit(1)).alias("messages"), F.count_if(is_nonzero("is_from_me")).cast("long").alias("from_me")
     )
     return (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(out))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_append_updates(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def read_daily_volume(spark: SparkSession, out: str) -> DataFrame:
+    """Messages per archive and day from the update log of ``start_daily_volume``."""
+    return latest_rows(spark.read.parquet(out), ["archive_id", "day"]).select(
+        "archive_id", "day", "messages", "from_me"
+    )
+
+
 def start_windowed_volume(
     stream: DataFrame, out: str, checkpoint: str, lateness: str = "1 day", width: str = "1 hour"
 ) -> StreamingQuery:

@@ -107,7 +107,7 @@ def test_streaming_contact_stats_equal_batch(spark, sf001):
     out, ckpt = tempfile.mkdtemp(prefix="cs-") + "/out", tempfile.mkdtemp(prefix="csck-") + "/c"
     stream = S.message_stream(spark, folder, max_files_per_trigger=1)
     S.run_until_caught_up(S.start_contact_stats(stream, a, out, ckpt))
-    got = spark.read.parquet(out)
+    got = S.read_contact_stats(spark, a, out)
     want = C.active_contacts(C.contact_stats(a))
     assert _bag(got.select(*want.columns)) == _bag(want)
 
@@ -124,4 +124,4 @@ def test_streaming_daily_volume_equals_batch(spark, sf001):
         .groupBy("archive_id", F.to_date(epoch_timestamp("date_ns")).alias("day"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.coalesce(F.col("is_from_me") != 0, F.lit(False))).alias("from_me"))
     )
-    assert _bag(spark.read.parquet(out).select(*want.columns)) == _bag(want)
+    assert _bag(S.read_daily_volume(spark, out).select(*want.columns)) == _bag(want)
