@@ -124,13 +124,18 @@ def candidate_text(name: str, column: Column | str | None = None) -> Column:
 def with_message_text(df, candidates=DEFAULT_CANDIDATES, text_col="extracted_text", source_col="source"):
     """Add the recovered text and the name of the candidate that gave it.
 
-    Each candidate is evaluated once into a helper column, so the source label
-    does not re-run the regular expressions.
+    Each candidate is evaluated at most once, into a helper column, so the
+    source label does not re-run the regular expressions.
     """
     helpers = [f"__cand_{i}" for i in range(len(candidates))]
     out = df
-    for helper, name in zip(helpers, candidates):
-        out = out.withColumn(helper, candidate_text(name))
+    for i, (helper, name) in enumerate(zip(helpers, candidates)):
+        # A candidate is only evaluated when every earlier one gave nothing,
+        # so blobs of messages with plain text are never scanned.
+        earlier_empty = F.lit(True)
+        for previous in helpers[:i]:
+            earlier_empty = earlier_empty & F.col(previous).isNull()
+        out = out.withColumn(helper, F.when(earlier_empty, candidate_text(name)) if i else candidate_text(name))
     source = F.lit("none")
     for helper, name in reversed(list(zip(helpers, candidates))):
         source = F.when(F.col(helper).isNotNull(), F.lit(name)).otherwise(source)
