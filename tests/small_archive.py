@@ -23,10 +23,10 @@ T = 725760000000000000  # 2024-01-01 00:00:00 as nanoseconds since 2001-01-01
 S = 10**9
 
 HANDLES = [
-    (1, "+15550000001", "(555) 000-0001", "iMessage"),
-    (2, "Ann_Lee@Example.com", None, "iMessage"),
+    (1, "+15550000001", "(555) 000-0001", "WebChat"),
+    (2, "Ann_Lee@Example.com", None, "WebChat"),
     (3, "+15550000001", None, "SMS"),
-    (4, "émile@example.org", None, "iMessage"),
+    (4, "émile@example.org", None, "WebChat"),
     (5, "+15550000005", None, "SMS"),
 ]
 CHATS = [10, 11, 12, 13, 14]
@@ -34,7 +34,7 @@ MEMBERS = [(10, 1), (11, 1), (11, 2), (12, 3), (13, 4), (14, 1), (99, 5)]
 CONTENTS = [(10, 1), (10, 2), (10, 3), (10, 4), (10, 5), (10, 404), (11, 6), (11, 7), (12, 8), (12, 9), (14, 3), (99, 10)]
 
 MESSAGES = [
-    dict(message_id=1, date_ns=T, text=" hi ", is_from_me=1, service="iMessage"),
+    dict(message_id=1, date_ns=T, text=" hi ", is_from_me=1, service="WebChat"),
     dict(message_id=2, date_ns=T + 60 * S, attributed_body=M + b"see you at the station at noon\x86"),
     dict(message_id=3, date_ns=T + 120 * S, cache_has_attachments=1, balloon_bundle_id="com.example.photo"),
     dict(
@@ -67,7 +67,7 @@ def small_archive(spark: SparkSession, archive_ids=("a0",)) -> Archive:
     handles, chats, members, contents, messages = [], [], [], [], []
     for a in archive_ids:
         handles += [(a, h, ident, typed, svc, None) for h, ident, typed, svc in HANDLES]
-        chats += [(a, c, f"chat-{c}", None, None, 45, "iMessage") for c in CHATS]
+        chats += [(a, c, f"chat-{c}", None, None, 45, "WebChat") for c in CHATS]
         members += [(a, c, h) for c, h in MEMBERS]
         contents += [(a, c, m) for c, m in CONTENTS]
         messages += message_rows(a)
