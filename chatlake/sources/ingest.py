@@ -139,6 +139,10 @@ def read_commit_log(spark: SparkSession, store: str) -> DataFrame:
 def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """The stored tables: for each archive, the rows of its current run only."""
     current = read_commit_log(spark, store)
+    # The current runs are few (one per load still owning an archive), so they
+    # become a literal partition filter: folders of superseded runs are pruned
+    # before any file is listed for reading.
+    runs = [r.run for r in current.select("run").distinct().collect()]
     out = {}
     for name in ARCHIVE_TABLES:
         schema = TABLE_SCHEMAS[name]
@@ -149,6 +153,7 @@ def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             df = spark.createDataFrame([], with_run)
+        df = df.where(F.col("run").isin(runs))
         out[name] = df.join(current, ["archive_id", "run"], "left_semi").select(*[f.name for f in schema.fields])
     return out
 
