@@ -2,18 +2,9 @@
 
 Handles are linked when an identifier (contact_identifier or
 uncanonicalized_id) of one equals an identifier of the other; components are
-the transitive closure.  The graph is bipartite, handles on one side and
-identifier values on the other, and components are found by min-label
-propagation:
-
-    value label  = least label of the handles carrying the value
-    handle label = least of its own label and its values' labels
-
-plus one pointer jump (a handle takes the label of its label's handle),
-repeated until no label changes.  Each round is two aggregations with
-map-side partial minimums, so a value shared by a huge number of handles does
-not concentrate in one task, and the labels of each round are checkpointed to
-the shared folder so the lineage stays short however many rounds it takes.
+the transitive closure.  Each identifier value links its handles to the least
+of them, so a value shared by very many handles gives as many edges as it has
+handles, and the components of those edges are the contacts.
 """
 
 from __future__ import annotations
@@ -22,68 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.model import CONTACT
-from chatlake.plans.ordering import number_within
-from chatlake.session import shared_dir
-
-MAX_ROUNDS = 100
-
-
-def _handle_numbers(handles: DataFrame) -> DataFrame:
-    """A dense number per handle in (archive_id, handle_id) order, so the least
-    number of a component is its least handle."""
-    keys = handles.select(*CONTACT).distinct()
-    return number_within(keys, [], [F.col("archive_id").asc(), F.col("handle_id").asc()], name="node")
-
-
-def handle_identity_components(handles: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per handle with its component's least handle and size."""
-    spark = handles.sparkSession
-    shared_dir(spark)
-    nodes = _handle_numbers(handles).select(*CONTACT, F.col("node").cast("long").alias("node")).checkpoint()
-    ids = handles.select(*CONTACT, F.explode(F.array("contact_identifier", "uncanonicalized_id")).alias("value"))
-    edges = (
-        ids.where(F.col("value").isNotNull())
-        .join(nodes, CONTACT, "inner")
-        .select("node", "value")
-        .distinct()
-        .checkpoint()
-    )
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for _ in range(max_rounds):
-        value_labels = edges.join(labels, "node", "inner").groupBy("value").agg(F.min("label").alias("vlabel"))
-        offered = edges.join(value_labels, "value", "inner").groupBy("node").agg(F.min("vlabel").alias("offer"))
-        stepped = labels.withColumnRenamed("label", "label_before").join(offered, "node", "left").select(
-            "node", "label_before", F.least("label_before", F.coalesce("offer", "label_before")).alias("label")
-        ).checkpoint()
-        # Pointer jumping: a label names a handle of the same component, so
-        # that handle's label may be taken too; chains then shrink by half
-        # per round instead of by one link.
-        hop = stepped.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
-        updated = (
-            stepped.join(hop, stepped["label"] == hop["hop"], "left")
-            .select(
-                "node",
-                "label_before",
-                F.least("label", F.coalesce("hop_label", "label")).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("label_before")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    roots = nodes.select(
-        F.col("node").alias("label"),
-        F.col("archive_id").alias("component_archive_id"),
-        F.col("handle_id").alias("component_handle_id"),
-    )
-    per_node = labels.join(sizes, "label", "inner").join(roots, "label", "inner")
-    return (
-        handles.select(*CONTACT)
-        .join(nodes, CONTACT, "inner")
-        .join(per_node, "node", "inner")
-        .select(*CONTACT, "component_archive_id", "component_handle_id", "component_size")
+from chatlake.plans.components import connected_components
+
+
+def handle_identity_components(handles: DataFrame) -> DataFrame:
+    """One row per handle with its component's least handle and size.
+
+    A handle is named by the struct (archive_id, handle_id), which orders by
+    archive and then by number.
+    """
+    node = F.struct(*CONTACT)
+    ids = handles.select(
+        node.alias("a"), F.explode(F.array("contact_identifier", "uncanonicalized_id")).alias("value")
+    ).where("value IS NOT NULL")
+    first = ids.groupBy("value").agg(F.min("a").alias("b"))
+    components = connected_components(ids.join(first, "value").select("a", "b"))
+    nodes = handles.select(node.alias("node")).distinct()
+    labelled = nodes.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select(
+        "node.*",
+        F.col("component.archive_id").alias("component_archive_id"),
+        F.col("component.handle_id").alias("component_handle_id"),
+        "component_size",
     )
