@@ -16,8 +16,8 @@ instead:
    window over it gives each slice its offset within the group.
 4. The offset is joined back on (group, slice) and added.
 
-The tagged rows are checkpointed to the shared folder, so the slices are
-computed once and survive the loss of executors.
+The tagged rows are written to the shared folder, so the slices are computed
+once and survive the loss of executors.
 
 Every step is a bounded-size task, and the result is identical to the plain
 window.  When only the first ``k`` rows of each group are wanted, use
@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.session import shared_dir
+from chatlake.session import stored
 
 _SLICE = "__slice"
 _POS = "__pos"
@@ -45,19 +45,18 @@ def _range_slices(
 
     The slice of a row depends on range bounds that Spark samples when the
     exchange runs.  Every consumer must see the same slices, so the tagged rows
-    are checkpointed: computed by one exchange, stored reliably, read by all.
+    are computed by one exchange, stored, and read by all.
     With ``positions`` the rows are also sorted inside each slice and tagged
     with their position there (``monotonically_increasing_id`` counts rows in
     the order a task produces them).
     """
-    shared_dir(df.sparkSession)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
     # Without an explicit count, adaptive execution may merge neighbouring small
     # ranges; merged ranges are still contiguous, and the tags are computed once.
     ranged = df.repartitionByRange(slices, *keys) if slices else df.repartitionByRange(*keys)
     if positions:
         ranged = ranged.sortWithinPartitions(*keys).withColumn(_POS, F.monotonically_increasing_id())
-    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint()
+    return stored(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
 def number_within(
@@ -66,9 +65,13 @@ def number_within(
     order: Sequence[Column],
     name: str = "seq",
     slices: int | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... per group in ``order``, without gaps.
 
+    ``kind`` is the type of the numbers; use ``bigint`` where a group may hold
+    more than two billion rows.
+
     ``order`` must make rows of a group distinct, as ``row_number`` would
     otherwise be arbitrary on ties.  ``group`` may be empty for a global
     numbering.  Group keys must not be NULL.  ``slices`` defaults to the
@@ -94,7 +97,7 @@ def number_within(
     )
     joined = sliced.join(offsets, on=group + [_SLICE], how="inner")
     number = F.col("__offset") + (F.col(_POS) - F.col("__first")) + F.lit(1)
-    return joined.select(*df.columns, number.cast("int").alias(name))
+    return joined.select(*df.columns, number.cast(kind).alias(name))
 
 
 def running_max_before(
