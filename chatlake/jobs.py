@@ -18,10 +18,12 @@ from chatlake.operators import contacts as C
 from chatlake.operators import conversations as V
 from chatlake.operators import diagnostics as D
 from chatlake.operators import links as K
+from chatlake.operators import threads as T
 from chatlake.plans import pipelines as P
 from chatlake.session import run_dir
 from chatlake.sinks import export as X
 from chatlake.sources import catalog as G
+from chatlake.sources import database_files as DF
 from chatlake.sources import ingest as IN
 from chatlake.streaming import jobs as S
 
@@ -70,7 +72,7 @@ def contact_pick(spark: SparkSession, data_dir: str, term: str = "", rank: int =
 def contact_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of each archive's busiest contact."""
     a = _archive(spark, data_dir)
-    return K.contact_select(K.message_contact_links(a), C.contact_pick(a, "", 1))
+    return K.message_contact_links(a, handles=C.contact_pick(a, "", 1))
 
 
 # Links ----------------------------------------------------------------------
@@ -126,17 +128,17 @@ def conversation_extract(spark: SparkSession, data_dir: str, limit: int | None =
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contact: messages with recovered text out of all its messages."""
-    return V.extraction_coverage(V.conversation_rows(_archive(spark, data_dir)))
+    return V.extraction_coverage(V.message_facts(_archive(spark, data_dir)))
 
 
 def contact_content_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contact: conversation rows by kind, and rows sent by the owner."""
-    return V.contact_content_mix(V.conversation_rows(_archive(spark, data_dir)))
+    return V.contact_content_mix(V.message_facts(_archive(spark, data_dir)))
 
 
 def service_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contact and service: conversation messages."""
-    return V.service_breakdown(V.conversation_rows(_archive(spark, data_dir)))
+    return V.service_breakdown(V.message_facts(_archive(spark, data_dir)))
 
 
 def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,6 +290,37 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.schema_drift_report(_archive(spark, data_dir))
 
 
+# Threads and search ----------------------------------------------------------
+
+
+def chat_transcript(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chat's messages in order, each once, with its true author."""
+    return T.chat_transcript(_archive(spark, data_dir))
+
+
+def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chat and sender: replies, median and longest delay."""
+    return T.reply_times(_archive(spark, data_dir))
+
+
+def reaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reactions still standing on each message."""
+    return T.reaction_summary(_messages(spark, data_dir))
+
+
+def message_search(spark: SparkSession, data_dir: str, term: str = "station") -> DataFrame:
+    """Messages whose recovered text contains ``term``, once per device."""
+    return T.message_search(_archive(spark, data_dir), term)
+
+
+def database_file_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every contact's conversation, straight from the bytes of database files."""
+    a = DF.read_database_files(spark.read.parquet(f"{data_dir}/database_files.parquet"))
+    columns = list(V.CONVERSATION_COLUMNS)
+    columns.insert(columns.index("display_text"), "source")
+    return V.conversation_extract(a).select(*columns)
+
+
 # Exports --------------------------------------------------------------------
 
 
@@ -386,48 +419,51 @@ def archive_ingest_incremental(spark: SparkSession, data_dir: str, store: str |
 # Streaming -------------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = run_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, progress: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders: below ``progress``, which a later call may
+    name again to go on from there, or below a new folder."""
+    base = progress or run_dir(spark, name)
     return f"{base}/out", f"{base}/checkpoint"
 
 
 def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message table's files in ``data_dir`` as a stream."""
-    return S.message_stream(spark, data_dir, file_glob="message.parquet")
+    """The message table in ``data_dir``, one file or a folder of them, as a stream."""
+    # A file source needs a folder or a pattern; this pattern matches either form of the table.
+    return S.message_stream(spark, f"{data_dir}/message.parque[t]")
 
 
-def message_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_stream_ingest(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
     """Stream the message table into a store; return the store read back."""
-    out, ckpt = _stream_dirs(spark, "message_stream_ingest")
+    out, ckpt = _stream_dirs(spark, "message_stream_ingest", progress)
     S.run_until_caught_up(S.start_message_ingest(_message_stream(spark, data_dir), out, ckpt))
     return spark.read.parquet(out).select(*[f.name for f in MESSAGE_SCHEMA.fields])
 
 
-def streaming_message_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_message_enrich(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
     """Stream messages, enrich each, and return the written rows."""
-    out, ckpt = _stream_dirs(spark, "streaming_message_enrich")
+    out, ckpt = _stream_dirs(spark, "streaming_message_enrich", progress)
     S.run_until_caught_up(S.start_message_enrich(_message_stream(spark, data_dir), out, ckpt))
     return spark.read.parquet(out)
 
 
-def streaming_contact_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_contact_stats(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
     """Stream messages against static links; return the contact statistics table."""
-    out, ckpt = _stream_dirs(spark, "streaming_contact_stats")
+    out, ckpt = _stream_dirs(spark, "streaming_contact_stats", progress)
     stream = _message_stream(spark, data_dir)
     a = _archive(spark, data_dir)
     S.run_until_caught_up(S.start_contact_stats(stream, a, out, ckpt))
     return S.read_contact_stats(spark, a, out)
 
 
-def streaming_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_volume(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
     """Stream messages; return messages per archive and day."""
-    out, ckpt = _stream_dirs(spark, "streaming_daily_volume")
+    out, ckpt = _stream_dirs(spark, "streaming_daily_volume", progress)
     S.run_until_caught_up(S.start_daily_volume(_message_stream(spark, data_dir), out, ckpt))
     return S.read_daily_volume(spark, out)
 
 
-def streaming_windowed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_windowed_volume(spark: SparkSession, data_dir: str, progress: str | None = None) -> DataFrame:
     """Stream messages; return the hourly windows finalised by the watermark."""
-    out, ckpt = _stream_dirs(spark, "streaming_windowed_volume")
+    out, ckpt = _stream_dirs(spark, "streaming_windowed_volume", progress)
     S.run_until_caught_up(S.start_windowed_volume(_message_stream(spark, data_dir), out, ckpt))
     return spark.read.parquet(out)

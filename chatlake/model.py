@@ -123,7 +123,7 @@ TABLE_KEYS = {
     "chat": ("archive_id", "chat_id"),
     "chat_handle_join": ("archive_id", "chat_id", "handle_id"),
     "chat_message_join": ("archive_id", "chat_id", "message_id"),
-    "message": ("archive_id", "message_id", "guid"),
+    "message": ("archive_id", "message_id"),
 }
 
 # Key of one contact: a handle row of one archive.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions.text import is_nonempty
@@ -33,18 +33,19 @@ def like_pattern(term: str) -> str:
     return "%" + folded.replace("\\", "\\\\") + "%"
 
 
+def contains_term(column: str, term: str) -> Column:
+    """Whether ``column`` contains ``term``; NULL never does."""
+    folded = F.translate(F.col(column), _UPPER, _LOWER)
+    return F.coalesce(folded.like(like_pattern(term)), F.lit(False))
+
+
 def contact_filter(handles: DataFrame, term: str = "") -> DataFrame:
     """Handles whose identifier or typed spelling contains ``term`` (SQL LIKE
     wildcards, ASCII case folded, no escape character).  '' keeps all."""
     out = handles.select(*HANDLE_COLUMNS)
     if not term:
         return out
-    pattern = like_pattern(term)
-
-    def matches(c: str):
-        return F.coalesce(F.translate(F.col(c), _UPPER, _LOWER).like(pattern), F.lit(False))
-
-    return out.where(matches("contact_identifier") | matches("uncanonicalized_id"))
+    return out.where(contains_term("contact_identifier", term) | contains_term("uncanonicalized_id", term))
 
 
 def chat_message_stats(a: Archive) -> DataFrame:

@@ -6,17 +6,23 @@ ordering runs on narrow key rows; wide columns are joined last.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.functions import labels as L
 from chatlake.functions.dates import readable_date
-from chatlake.functions.text import display_text, message_kind, with_message_text
+from chatlake.functions.text import DEFAULT_CANDIDATES, display_text, message_kind, with_message_text
 from chatlake.model import CONTACT, Archive
 from chatlake.operators.links import message_contact_links, message_dedup
 from chatlake.plans.ordering import first_k_within, number_within
 
 
+#: Older databases keep some texts in a body column, which comes right after text.
+CANDIDATES_WITH_BODY = ("text", "body", "attributed_body", "payload_data")
+
+
 def timeline_order() -> list:
     return [F.col("date_ns").asc_nulls_first(), F.col("message_id").asc()]
 
@@ -58,13 +64,13 @@ CONVERSATION_COLUMNS = [
 def add_enrichment(df: DataFrame, tz: str = "UTC", keep_blobs: bool = False) -> DataFrame:
     """Add recovered text, its source, display text, kind and readable date to
     rows that carry the message columns; the blobs are dropped unless kept."""
-    out = with_message_text(df).select(
+    out = with_message_text(df, CANDIDATES_WITH_BODY if "body" in df.columns else DEFAULT_CANDIDATES).select(
         "*",
         display_text().alias("display_text"),
         message_kind().alias("kind"),
         readable_date("date_ns", tz).alias("readable_date"),
     )
-    return out if keep_blobs else out.drop("attributed_body", "payload_data", "text")
+    return out if keep_blobs else out.drop("attributed_body", "payload_data", "text", "body")
 
 
 def enriched_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -74,6 +80,7 @@ def enriched_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
         "archive_id",
         "message_id",
         "text",
+        *(["body"] if "body" in messages.columns else []),
         "attributed_body",
         "payload_data",
         "date_ns",
@@ -86,10 +93,13 @@ def enriched_messages(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     return add_enrichment(base, tz)
 
 
-def contact_messages(a: Archive, contacts: DataFrame | None = None) -> DataFrame:
+def contact_messages(
+    a: Archive, contacts: DataFrame | None = None, carry: Sequence[str] = (), messages: DataFrame | None = None
+) -> DataFrame:
     """Distinct (archive_id, handle_id, message_id) reached through links,
-    optionally for a chosen set of contacts only."""
-    return message_dedup(message_contact_links(a, handles=contacts))
+    optionally for a chosen set of contacts only, with the columns ``carry`` of
+    ``messages`` (the archive's own by default)."""
+    return message_dedup(message_contact_links(a, contacts, messages, carry), carry)
 
 
 def message_records(a: Archive) -> DataFrame:
@@ -104,13 +114,6 @@ def message_records(a: Archive) -> DataFrame:
     )
 
 
-def _with_dates(a: Archive, pairs: DataFrame) -> DataFrame:
-    dates = a.message.select("archive_id", "message_id", "date_ns")
-    return pairs.join(dates, ["archive_id", "message_id"], "inner").select(
-        *CONTACT, "message_id", "date_ns"
-    )
-
-
 def _numbered(rows: DataFrame, limit: int | None) -> DataFrame:
     if limit is not None and limit > 0:
         return first_k_within(rows, CONTACT, timeline_order(), limit)
@@ -122,32 +125,37 @@ def timeline(a: Archive, contacts: DataFrame | None = None, limit: int | None =
 
     ``limit`` keeps the earliest messages per contact; None, 0 or negative keeps all.
     """
-    rows = _with_dates(a, contact_messages(a, contacts))
+    rows = contact_messages(a, contacts, ["date_ns"])
     return _numbered(rows, limit).select(*CONTACT, "message_id", "date_ns", "seq")
 
 
 def sender_label(a: Archive) -> DataFrame:
     """'Me' or the viewed contact's identifier, per contact and message."""
-    pairs = contact_messages(a)
-    flags = a.message.select("archive_id", "message_id", "is_from_me")
     ids = a.handle.select(*CONTACT, "contact_identifier")
     return (
-        pairs.join(flags, ["archive_id", "message_id"], "inner")
+        contact_messages(a, carry=["is_from_me"])
         .join(ids, CONTACT, "inner")
         .select(*CONTACT, "message_id", L.sender().alias("sender"))
     )
 
 
-def conversation_rows(a: Archive, contacts: DataFrame | None = None, tz: str = "UTC") -> DataFrame:
-    """Unnumbered conversation rows: one per contact and distinct message,
-    with recovered text, display text, kind, readable date and sender."""
-    pairs = contact_messages(a, contacts)
-    ids = a.handle.select(*CONTACT, "contact_identifier")
-    return (
-        pairs.join(enriched_messages(a.message, tz), ["archive_id", "message_id"], "inner")
-        .join(ids, CONTACT, "inner")
-        .withColumn("sender", L.sender())
-    )
+FACTS = ["kind", "service", "is_from_me"]
+
+
+def message_facts(a: Archive, contacts: DataFrame | None = None) -> DataFrame:
+    """One row per contact and distinct message with what the summaries below
+    count: the message's kind, service and owner flag.  Texts are recovered
+    once per message and stay behind."""
+    messages = a.message
+    if contacts is not None:
+        messages = of_contacts(messages, contact_messages(a, contacts))
+    return contact_messages(a, contacts, FACTS, enriched_messages(messages))
+
+
+def of_contacts(messages: DataFrame, rows: DataFrame) -> DataFrame:
+    """The messages that ``rows`` name, so that no other text is recovered."""
+    keys = ["archive_id", "message_id"]
+    return messages.join(rows.select(*keys), keys, "left_semi")
 
 
 def conversation_extract(
@@ -156,22 +164,24 @@ def conversation_extract(
     """Every chosen contact's ordered conversation (all contacts by default).
 
     Numbering runs on narrow (contact, message, date) rows; the recovered
-    text and labels are joined afterwards, once per numbered row.
+    text and labels are joined afterwards, once per numbered row.  Where
+    messages have a ``body`` column, ``source`` names the column that gave each text.
     """
     numbered = timeline(a, contacts, limit).drop("date_ns")
     ids = a.handle.select(*CONTACT, "contact_identifier")
+    messages = a.message if contacts is None and not limit else of_contacts(a.message, numbered)
     out = (
-        numbered.join(enriched_messages(a.message, tz), ["archive_id", "message_id"], "inner")
+        numbered.join(enriched_messages(messages, tz), ["archive_id", "message_id"], "inner")
         .join(ids, CONTACT, "inner")
         .withColumn("sender", L.sender())
     )
-    return out.select(*CONVERSATION_COLUMNS)
+    return out.select(*CONVERSATION_COLUMNS, *(["source"] if "body" in a.message.columns else []))
 
 
 def extraction_coverage(rows: DataFrame) -> DataFrame:
     """Per contact: conversation messages with recovered text, and all of them."""
     return rows.groupBy(*CONTACT).agg(
-        F.count("extracted_text").alias("with_text"), F.count(F.lit(1)).alias("messages")
+        F.count_if(F.col("kind") == "text").alias("with_text"), F.count(F.lit(1)).alias("messages")
     )
 
 

@@ -16,6 +16,8 @@ skewed join partitions (one group chat can hold a large share of an archive).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,27 +37,34 @@ def existing_members(a: Archive, handles: DataFrame | None = None) -> DataFrame:
     return members.join(chats, ["archive_id", "chat_id"], "left_semi").join(contacts, CONTACT, "left_semi")
 
 
-def existing_contents(a: Archive, messages: DataFrame | None = None) -> DataFrame:
+def existing_contents(a: Archive, messages: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Containment rows whose message exists: (archive_id, chat_id, message_id).
 
     ``messages`` narrows the messages, for example to those without text.
+    ``carry`` names narrow message columns to bring along, so that they need no
+    second join once each message has been copied to every member.
     """
     contents = a.chat_message_join.select("archive_id", "chat_id", "message_id")
-    msgs = (messages if messages is not None else a.message).select("archive_id", "message_id")
-    return contents.join(msgs, ["archive_id", "message_id"], "left_semi")
+    msgs = (messages if messages is not None else a.message).select("archive_id", "message_id", *carry)
+    return contents.join(msgs, ["archive_id", "message_id"], "inner" if carry else "left_semi")
 
 
 def message_contact_links(
-    a: Archive, handles: DataFrame | None = None, messages: DataFrame | None = None
+    a: Archive, handles: DataFrame | None = None, messages: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per (archive_id, handle_id, chat_id, message_id) where the handle
     belongs to an existing chat that holds an existing message.
 
-    Dangling links drop out; ``message.handle_id`` plays no part.
+    Dangling links drop out; ``message.handle_id`` plays no part.  ``carry``
+    adds columns of the message.  With chosen ``handles``, contents are cut to
+    their chats before any message is looked up.
     """
     members = existing_members(a, handles)
-    contents = existing_contents(a, messages)
-    return contents.join(members, ["archive_id", "chat_id"], "inner").select(*_LINK_COLUMNS)
+    if handles is not None:
+        chats = members.select("archive_id", "chat_id").distinct()
+        a = a.with_tables(chat_message_join=a.chat_message_join.join(chats, ["archive_id", "chat_id"], "left_semi"))
+    contents = existing_contents(a, messages, carry)
+    return contents.join(members, ["archive_id", "chat_id"], "inner").select(*_LINK_COLUMNS, *carry)
 
 
 def contact_message_links(a: Archive) -> DataFrame:
@@ -100,9 +109,10 @@ def contact_message_links(a: Archive) -> DataFrame:
     return no_membership.unionByName(missing_chat).unionByName(empty_chat).unionByName(held)
 
 
-def message_dedup(links: DataFrame) -> DataFrame:
-    """One row per contact and message, however many of the contact's chats hold it."""
-    return links.select("archive_id", "handle_id", "message_id").distinct()
+def message_dedup(links: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per contact and message, however many of the contact's chats
+    hold it, with the message columns ``carry``."""
+    return links.select("archive_id", "handle_id", "message_id", *carry).distinct()
 
 
 def contact_select(links: DataFrame, contacts: DataFrame) -> DataFrame:

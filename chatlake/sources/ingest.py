@@ -8,7 +8,9 @@ source holds.
 The store is append-only.  Every load writes a new run folder per table
 (``<table>/run=<id>/archive_id=<id>``) and then appends one commit row per
 archive to a small commit log; readers see, per archive, only the run of its
-latest commit.  A load stopped before its commit is therefore invisible, a
+latest commit.  Commits are ordered by a load number that counts up, not by any
+clock.  An archive that is no longer readable is withdrawn by a commit row
+without a run.  A load stopped before its commit is therefore invisible, a
 rerun never duplicates rows, and nothing stored is ever deleted or replaced.
 """
 
@@ -18,10 +20,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from chatlake.model import ARCHIVE_TABLES, TABLE_KEYS, TABLE_SCHEMAS, Archive
-from chatlake.session import shared_dir
+from chatlake.session import stored
 from chatlake.sources.catalog import ascii_lower, ok_archives
 
 # Message columns that an archive may or may not declare, by declared name.
@@ -48,8 +50,8 @@ COMMIT_LOG = "_committed"
 _COMMIT_SCHEMA = StructType(
     [
         StructField("archive_id", StringType(), False),
-        StructField("run", StringType(), False),
-        StructField("committed_at", TimestampNTZType(), True),
+        StructField("run", StringType(), True),
+        StructField("load", LongType(), False),
     ]
 )
 
@@ -105,35 +107,48 @@ def _all_not_null(cols):
 
 def write_tables(tables: dict[str, DataFrame], store: str, run_id: str) -> None:
     """Write each table under ``store/<table>/run=<run_id>``, partitioned by
-    archive.  Every run writes a new folder; nothing already stored is replaced."""
+    archive.  Every run writes a new folder; nothing already stored is replaced.
+
+    Rows are first ranged by archive and row id, so a small archive is one file
+    and a large one is written by several tasks."""
     for name, df in tables.items():
-        df.write.mode("errorifexists").partitionBy("archive_id").parquet(f"{store}/{name}/run={run_id}")
+        df.repartitionByRange(*TABLE_KEYS[name]).write.mode("errorifexists").partitionBy("archive_id").parquet(f"{store}/{name}/run={run_id}")
 
 
-def commit(spark: SparkSession, archives: DataFrame, store: str, run_id: str) -> None:
-    """Make ``run_id`` the current run of ``archives``: one appended commit row each.
+def commit(spark: SparkSession, loaded: DataFrame, readable: DataFrame, store: str, run_id: str) -> None:
+    """Make ``run_id`` the current run of the ``loaded`` archives, and withdraw
+    the stored ones that are not among ``readable``.
 
-    The append is one job commit, so either all of the run's archives become
-    visible or none do."""
-    (
-        archives.select("archive_id")
-        .withColumn("run", F.lit(run_id))
-        .withColumn("committed_at", F.localtimestamp().cast("timestamp_ntz"))
-        .write.mode("append")
-        .parquet(f"{store}/{COMMIT_LOG}")
+    The append is one job commit, so either all of it becomes visible or none.
+    """
+    log = _commit_rows(spark, store)
+    number = (log.agg(F.max("load")).first()[0] or 0) + 1
+    gone = _current_runs(log).join(readable, "archive_id", "left_anti")
+    rows = loaded.select("archive_id", F.lit(run_id).alias("run")).unionByName(
+        gone.select("archive_id", F.lit(None).cast("string").alias("run"))
     )
+    rows = stored(rows.withColumn("load", F.lit(number).cast("long")), "commit")
+    if not rows.isEmpty():
+        rows.write.mode("append").parquet(f"{store}/{COMMIT_LOG}")
 
 
-def read_commit_log(spark: SparkSession, store: str) -> DataFrame:
-    """The current run of every committed archive: its latest commit."""
+def _commit_rows(spark: SparkSession, store: str) -> DataFrame:
     try:
-        log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{store}/{COMMIT_LOG}")
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{store}/{COMMIT_LOG}")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        return spark.createDataFrame([], "archive_id string, run string")
-    latest = F.max_by(F.col("run"), F.struct("committed_at", "run"))
-    return log.groupBy("archive_id").agg(latest.alias("run"))
+        return spark.createDataFrame([], _COMMIT_SCHEMA)
+
+
+def _current_runs(log: DataFrame) -> DataFrame:
+    latest = F.max_by(F.col("run"), F.struct("load", "run"))
+    return log.groupBy("archive_id").agg(latest.alias("run")).where("run IS NOT NULL")
+
+
+def read_commit_log(spark: SparkSession, store: str) -> DataFrame:
+    """The current run of every archive in the store: its latest commit."""
+    return _current_runs(_commit_rows(spark, store))
 
 
 def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
@@ -184,9 +199,8 @@ def archive_ingest(spark: SparkSession, a: Archive, store: str) -> DataFrame:
     archives = ok_archives(a.archive_files).select("archive_id")
     run_id = uuid.uuid4().hex
     write_tables(readable_tables(a, archives), store, run_id)
-    commit(spark, archives, store, run_id)
-    stored = read_store(spark, store)
-    return row_counts(spark, {n: df.join(archives, "archive_id", "left_semi") for n, df in stored.items()}, archives)
+    commit(spark, archives, archives, store, run_id)
+    return row_counts(spark, read_store(spark, store), archives)
 
 
 def archive_ingest_incremental(spark: SparkSession, a: Archive, store: str) -> DataFrame:
@@ -197,16 +211,13 @@ def archive_ingest_incremental(spark: SparkSession, a: Archive, store: str) -> D
     then committed.  A run stopped before its commit leaves rows no reader
     sees; the next run loads those archives again, whole.
     """
-    shared_dir(spark)
     readable = ok_archives(a.archive_files).select("archive_id")
     committed = read_commit_log(spark, store).select("archive_id")
-    # Frozen in the shared folder: the commit log changes below, and the set
-    # of archives this run loads must not change with it.
-    pending = readable.join(committed, "archive_id", "left_anti").checkpoint()
+    # Written down: the commit log changes below, and the set of archives this
+    # run loads must not change with it.
+    pending = stored(readable.join(committed, "archive_id", "left_anti"), "pending")
+    run_id = uuid.uuid4().hex
     if not pending.isEmpty():
-        run_id = uuid.uuid4().hex
         write_tables(readable_tables(a, pending), store, run_id)
-        commit(spark, pending, store, run_id)
-    stored = read_store(spark, store)
-    current = {name: df.join(readable, "archive_id", "left_semi") for name, df in stored.items()}
-    return row_counts(spark, current, readable)
+    commit(spark, pending, readable, store, run_id)
+    return row_counts(spark, read_store(spark, store), readable)

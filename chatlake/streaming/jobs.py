@@ -27,23 +27,17 @@ from chatlake.operators.contacts import HANDLE_COLUMNS
 from chatlake.operators.conversations import add_enrichment
 from chatlake.operators.links import existing_members
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MESSAGE_KEY = ["archive_id", "message_id"]
 
 
 def message_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Message rows as a stream of the Parquet files arriving in ``folder``.
-
-    ``file_glob`` restricts the stream to matching file names, for a folder
-    that also holds other tables.
-    """
+    """Message rows as a stream of the Parquet files arriving in ``folder``."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -62,17 +56,24 @@ def start_message_ingest(stream: DataFrame, store: str, checkpoint: str) -> Stre
     The file sink commits each batch in its metadata log, so a restarted query
     never writes a batch twice; de-duplication state on the message key drops
     a row delivered again by the source after a restart.  The state holds one
-    key per message; on a large cluster use the RocksDB state store provider.
+    key per message, so it is kept in RocksDB on the executors' disks and not
+    on the heap.
     """
-    return (
-        stream.dropDuplicates(MESSAGE_KEY)
-        .writeStream.format("parquet")
-        .option("path", store)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    conf, name = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    conf.set(name, ROCKSDB)  # a query keeps the settings that it starts with
+    try:
+        return (
+            stream.dropDuplicates(MESSAGE_KEY)
+            .writeStream.format("parquet")
+            .option("path", store)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        conf.set(name, before)
 
 
 def start_message_enrich(stream: DataFrame, out: str, checkpoint: str, tz: str = "UTC") -> StreamingQuery:

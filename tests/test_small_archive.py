@@ -86,7 +86,7 @@ def test_limited_extraction_keeps_earliest(spark):
 
 
 def test_extraction_coverage(spark):
-    got = _rows(V.extraction_coverage(V.conversation_rows(small_archive(spark))), "handle_id", "with_text", "messages")
+    got = _rows(V.extraction_coverage(V.message_facts(small_archive(spark))), "handle_id", "with_text", "messages")
     assert got == [(1, 4, 7), (2, 2, 2), (3, 1, 2)]
 
 
