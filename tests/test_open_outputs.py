@@ -45,7 +45,7 @@ def test_device_conversation_has_each_guid_once_in_order(spark, sf001):
 
 def test_windowed_volume_counts_finalised_hours(spark, sf001):
     out, ckpt = tempfile.mkdtemp(prefix="wv-") + "/out", tempfile.mkdtemp(prefix="wvck-") + "/c"
-    stream = S.message_stream(spark, sf001, file_glob="message.parquet")
+    stream = S.message_stream(spark, f"{sf001}/message.parque[t]")
     S.run_until_caught_up(S.start_windowed_volume(stream, out, ckpt))
     got = {(r.archive_id, r.window_start): (r.window_end, r.messages) for r in spark.read.parquet(out).collect()}
 
