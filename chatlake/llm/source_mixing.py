@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from chatlake.session import stored
+
 #: Bytes that a row counts beside its text, so that short documents have weight too.
 ROW_BYTES = 1
 
@@ -76,7 +78,9 @@ def mix_sources(
     the same.  The mix is about as large as the weighted sources together.
     """
     docs = docs.drop("copy", "repetition_rate")
-    rates = repetition_rates(docs, weights, source_col, text_col)
+    # Written down, its size is known: if small it is broadcast, and documents
+    # are not shuffled by source; if large, skewed sources are split.
+    rates = stored(repetition_rates(docs, weights, source_col, text_col), "repetition-rates")
     # The upper 53 bits of the hash, as a number from 0 to just under 1.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
     count = F.when(F.col("repetition_rate").isNull(), 1).otherwise(F.size(F.filter("steps", lambda p: p <= F.col("draw"))))
