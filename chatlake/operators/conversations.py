@@ -148,11 +148,11 @@ def message_facts(a: Archive, contacts: DataFrame | None = None) -> DataFrame:
     once per message and stay behind."""
     messages = a.message
     if contacts is not None:
-        messages = of_contacts(messages, contact_messages(a, contacts))
+        messages = named_messages(messages, contact_messages(a, contacts))
     return contact_messages(a, contacts, FACTS, enriched_messages(messages))
 
 
-def of_contacts(messages: DataFrame, rows: DataFrame) -> DataFrame:
+def named_messages(messages: DataFrame, rows: DataFrame) -> DataFrame:
     """The messages that ``rows`` name, so that no other text is recovered."""
     keys = ["archive_id", "message_id"]
     return messages.join(rows.select(*keys), keys, "left_semi")
@@ -169,7 +169,7 @@ def conversation_extract(
     """
     numbered = timeline(a, contacts, limit).drop("date_ns")
     ids = a.handle.select(*CONTACT, "contact_identifier")
-    messages = a.message if contacts is None and not limit else of_contacts(a.message, numbered)
+    messages = a.message if contacts is None and not limit else named_messages(a.message, numbered)
     out = (
         numbered.join(enriched_messages(messages, tz), ["archive_id", "message_id"], "inner")
         .join(ids, CONTACT, "inner")

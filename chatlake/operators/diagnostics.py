@@ -10,11 +10,13 @@ from chatlake.functions import labels as L
 from chatlake.functions.dates import epoch_timestamp, is_unknown_date, ONE_DAY_NS
 from chatlake.functions.text import clean_plain_text, is_nonempty, rich_text, unmarked_blob_text, with_message_text
 from chatlake.model import CONTACT, Archive
-from chatlake.operators.conversations import enriched_messages
-from chatlake.operators.links import existing_contents, existing_members
+from chatlake.operators.conversations import enriched_messages, named_messages
+from chatlake.operators.links import existing_contents, message_contact_links
 from chatlake.plans.ordering import first_k_within, running_max_before
+from chatlake.session import stored
 from chatlake.sources.catalog import ok_archives
 
+
 def empty_sample_order() -> list:
     return [F.col("date_ns").asc_nulls_first(), F.col("message_id").asc(), F.col("chat_id").asc()]
 
@@ -127,14 +129,8 @@ def empty_links(a: Archive, contacts: DataFrame | None = None) -> DataFrame:
 
     The empty-text predicate is applied to the message scan, so only text-less
     messages are joined to chats and members."""
-    empty = empty_text_filter(a.message).select("archive_id", "message_id", "date_ns")
-    contents = existing_contents(a, empty)
-    members = existing_members(a, contacts)
-    return (
-        contents.join(members, ["archive_id", "chat_id"], "inner")
-        .join(empty, ["archive_id", "message_id"], "inner")
-        .select(*CONTACT, "chat_id", "message_id", "date_ns")
-    )
+    links = message_contact_links(a, contacts, empty_text_filter(a.message), ["date_ns"])
+    return links.select(*CONTACT, "chat_id", "message_id", "date_ns")
 
 
 def empty_sample(a: Archive, limit: int = 10, contacts: DataFrame | None = None) -> DataFrame:
@@ -146,9 +142,10 @@ def empty_sample(a: Archive, limit: int = 10, contacts: DataFrame | None = None)
 def empty_message_report(a: Archive, contacts: DataFrame | None = None, limit: int = 10) -> DataFrame:
     """Per sampled text-less message: flags, raw fields, payload size and hex.
 
-    The per-contact top-k runs on narrow rows; raw fields are joined after."""
+    The per-contact top-k runs on narrow rows; raw fields are joined after,
+    and are read of text-less messages only."""
     sample = empty_sample(a, limit, contacts)
-    raw = a.message.select(
+    raw = empty_text_filter(a.message).select(
         "archive_id",
         "message_id",
         F.coalesce(F.col("cache_has_attachments") != 0, F.lit(False)).alias("has_attachments"),
@@ -228,11 +225,11 @@ def orphan_keys(a: Archive) -> DataFrame:
 
 
 def orphan_messages(a: Archive) -> DataFrame:
-    """Messages no existing chat holds, with raw date and display text."""
-    held = a.chat_message_join.select("archive_id", "chat_id", "message_id").join(
-        a.chat.select("archive_id", "chat_id"), ["archive_id", "chat_id"], "left_semi"
-    )
-    orphans = a.message.join(held.select("archive_id", "message_id"), ["archive_id", "message_id"], "left_anti")
+    """Messages no existing chat holds, with raw date and display text.
+
+    Their keys are found and written first, so that Spark knows how few they
+    are when it joins texts and blobs to them."""
+    orphans = named_messages(a.message, stored(orphan_keys(a), "orphans"))
     return enriched_messages(orphans).select("archive_id", "message_id", "date_ns", "display_text")
 
 
