@@ -25,6 +25,8 @@ from chatlake.session import stored
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
+#: Characters of scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
 #: Documents that the rules' cost and selectivity are estimated on, at most about.
 SAMPLE_ROWS = 4_000
 
@@ -92,10 +94,13 @@ def base_failed() -> Column:
 def default_rules(text_col: str = "text") -> dict[str, Column]:
     """Conditions that reject: set so that plain prose in any language passes."""
     text, words = F.col(text_col), F.greatest(F.col("n_words"), F.lit(1))
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
+    # Many scripts write vowels as marks on letters.
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+    unspaced = F.length(text) - F.length(F.regexp_replace(text, UNSPACED, ""))
+    too_long = (F.col("word_chars") > 15 * words) & (F.col("word_chars") - unspaced > 15 * words)
     return {
         "symbols": 10 * F.col("n_symbols") > words,
-        "word_length": (F.col("word_chars") < 2 * words) | (F.col("word_chars") > 15 * words),
+        "word_length": (F.col("word_chars") < 2 * words) | too_long,
         "repeated_lines": 10 * F.col("n_dup_lines") > 4 * F.size(F.split(text, "\n")),
         "few_letters": 100 * letters < 60 * F.length(text),
         "shouting": 2 * F.length(F.regexp_replace(text, r"[^\p{Lu}]+", "")) > letters,

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatlake.llm import quality_rules as Q
@@ -47,3 +48,20 @@ def test_cascade_rejects_what_any_rule_rejects(spark, odd):
     assert judged.where(F.col("kept") == (F.col("base_failed") | wrong)).count() == 0
     assert judged.count() == measured.count()
     assert Q.judge(measured.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "words",
+    [
+        "the quick brown fox jumps over lazy dogs near every quiet river",
+        "नमस्ते दुनिया यह एक साधारण वाक्य है जिसमें कई शब्द लिखे हुए हैं",
+        "这是一段没有空格的普通文字，用来说明规则不会拒绝它。 下一句话也很长，同样没有任何空格，但内容完全正常。",
+        "ภาษาไทยเขียนติดกันโดยไม่เว้นวรรคระหว่างคำ ประโยคถัดไปก็ยาวเช่นเดียวกันและเป็นปกติ",
+    ],
+)
+def test_prose_in_any_script_passes(spark, words):
+    rng = random.Random(0)
+    text = "\n".join(" ".join(rng.sample(words.split(), len(words.split()))) + f" {i}" for i in range(30))
+    measured = Q.measures(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    verdicts = measured.select(*(rejects.alias(name) for name, rejects in Q.default_rules().items())).first().asDict()
+    assert not any(verdicts.values()), verdicts
