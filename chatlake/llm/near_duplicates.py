@@ -15,6 +15,9 @@ trees under Hamming distance:
 - The top of each tree is fitted on a bounded sample and gives the shards that
   Spark deals out.  Inside a shard the tree grows on until leaves are small,
   and there the full distance decides.
+- Fingerprints that crowd around one point cannot be told apart by any bound.
+  A shard that such a crowd overfills is cut into blocks at random, and every
+  two blocks meet in a task of their own.
 
 Each shard returns edges that span what it has found linked, not every pair:
 a dense group of n near copies gives n - 1 edges.  Components of all edges are
@@ -45,6 +48,8 @@ from chatlake.session import stored
 SAMPLE_ROWS = 65_536
 #: Distinct fingerprints that one shard should own, and the least sample rows behind a shard.
 SHARD_ROWS, SHARD_SAMPLE = 4_096, 16
+#: Fingerprints that one task gets, at most about; fuller shards are cut into blocks.
+TASK_ROWS = 1 << 20
 #: Leaves this small are compared outright.
 LEAF_ROWS = 256
 #: Fingerprint pairs compared at a time, which bounds memory.
@@ -254,8 +259,20 @@ def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         edges = np.array(shard_edges(codes.view(np.uint64), owned, band, reach, max_bits), np.int64).reshape(-1, 2)
         return pa.table({"a": reps[edges[:, 0]], "b": reps[edges[:, 1]]})
 
-    dealt = prints.mapInArrow(deal, "shard long, fingerprint long, rep long, owned boolean")
-    return dealt.groupBy("shard").applyInArrow(search, "a long, b long")
+    dealt = stored(prints.mapInArrow(deal, "shard long, fingerprint long, rep long, owned boolean"), "shards")
+    return in_blocks(dealt).groupBy("shard", "cell").applyInArrow(search, "a long, b long")
+
+
+def in_blocks(dealt: DataFrame) -> DataFrame:
+    """``dealt`` with the ``cell`` of its shard that each row goes to: one for
+    most shards, and one for every two blocks of an overfull shard."""
+    sizes = dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > TASK_ROWS)
+    full = stored(sizes.select(F.col("shard").alias("full"), F.ceil(2 * F.col("held") / TASK_ROWS).alias("blocks")), "full-shards")
+    mine = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    meets = lambda other: F.least(mine, other) * F.col("blocks") + F.greatest(mine, other)
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), meets)
+    placed = dealt.join(full, F.col("shard") == F.col("full"), "left")
+    return placed.select(*dealt.columns, F.explode(F.coalesce(cells, F.array(F.lit(0).cast("long")))).alias("cell"))
 
 
 def near_duplicates(

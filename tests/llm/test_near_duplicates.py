@@ -54,8 +54,9 @@ def test_documents_match_brute_force(spark):
     assert [r.component_id for r in rows] == plain_components(prints, 4)
 
 
-@pytest.mark.parametrize("max_bits", [0, 1, 3, 4, 7])
-def test_trees_lose_no_link(spark, monkeypatch, max_bits):
+@pytest.mark.parametrize("max_bits,task_rows", [(0, 1000), (1, 1000), (3, 60), (4, 1000), (4, 60), (7, 200)])
+def test_trees_lose_no_link(spark, monkeypatch, max_bits, task_rows):
+    monkeypatch.setattr(ND, "TASK_ROWS", task_rows)
     monkeypatch.setattr(ND, "SHARD_ROWS", 40)
     monkeypatch.setattr(ND, "LEAF_ROWS", 10)
     rng = np.random.default_rng(1)
