@@ -24,8 +24,9 @@ a dense group of n near copies gives n - 1 edges.  Components of all edges are
 the groups.  No link is lost and none is approximate.
 
 Rows with a NULL or empty text, or without words, have fingerprint zero and
-link like any other.  Repeated ids give one output row per input row.  Other
-columns of the input are ignored, whatever their names.
+link like any other.  Repeated ids give one output row per input row.  A row
+without an id belongs to the group of its exact fingerprint, or to NULL if no
+row with an id has that fingerprint, and it links no others.  Other columns of the input are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -287,7 +288,7 @@ def near_duplicates(
     differing bits (its own if it has none)."""
     printed = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
-    components = connected_components(linked_pairs(distinct, max_bits))
+    components = connected_components(linked_pairs(distinct.where("rep IS NOT NULL"), max_bits))
     named = stored(
         distinct.join(components, F.col("rep") == F.col("node"), "left").select(
             F.col("fingerprint").alias("print"), F.coalesce("component", "rep").alias("component_id")

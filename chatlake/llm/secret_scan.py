@@ -114,13 +114,16 @@ def find_secrets(
     return found.select("row", "doc_id").join(judged, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
-def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", text_col: str = "text", **how) -> DataFrame:
     """``docs`` with every live-looking secret's span replaced by ``mask``.
 
-    Copied examples stay, and so do all documents.  Ids must be unique.
+    Copied examples stay, and so do all documents.  What is masked in a text
+    depends on nothing but the text and the corpus, so documents meet their
+    spans by a hash of the text; ids may repeat or be missing.
     """
     live = F.filter("spans", lambda s: s["live"])
-    hits = find_secrets(docs, id_col, text_col, **how).select(F.col("doc_id").alias("masked_id"), live.alias("live_spans")).where(F.size("live_spans") > 0)
+    found = find_secrets(docs.withColumn("text_key", F.xxhash64(F.col(text_col).cast("string"))), "text_key", text_col, **how)
+    hits = found.select(F.col("doc_id").alias("hit_key"), live.alias("live_spans")).where(F.size("live_spans") > 0).dropDuplicates(["hit_key"])
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
@@ -136,6 +139,7 @@ def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", id_col: str = "doc_id"
 
         return pd.Series(map(one, texts, starts, ends), dtype="object")
 
-    joined = docs.join(hits, F.col(id_col) == F.col("masked_id"), "left")
-    text = masked(F.col(text_col), F.col("live_spans.start"), F.col("live_spans.end"))
-    return joined.withColumn(text_col, text).select(*docs.columns)
+    spans = hits["live_spans"]
+    text = masked(docs[text_col], spans["start"], spans["end"]).alias(text_col)
+    joined = docs.join(hits, F.xxhash64(docs[text_col].cast("string")) == hits["hit_key"], "left")
+    return joined.select(*(text if c == text_col else docs[c] for c in docs.columns))

@@ -30,10 +30,11 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each group of near copies."""
+    """Keeps the document with the least id of each group of near copies, and
+    documents without an id, which cannot be told apart."""
     groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    first = groups.where("doc_id IS NULL OR doc_id = component_id").select(F.col("doc_id").alias("first_id"))
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def without_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

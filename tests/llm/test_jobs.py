@@ -54,3 +54,10 @@ def test_pipeline(spark, odd):
     for r in rows:
         filled[r.sequence_id] += r.length
     assert rows and max(filled.values()) <= 2048
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (None, "f g h i j"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS first_id")
+    kept = corpus_pipeline.without_near_copies(spark, docs, "")
+    assert sorted(str(r.text) for r in kept.collect()) == ["None", "a b c d e", "f g h i j"]

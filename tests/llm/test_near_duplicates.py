@@ -77,3 +77,11 @@ def test_trees_lose_no_link(spark, monkeypatch, max_bits, task_rows):
 
 def test_empty_table(spark):
     assert ND.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_without_an_id(spark):
+    rows = [(None, "a b c d e"), (None, "f g h i j"), (2, "a b c d e"), (3, None), (None, "")]
+    found = ND.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = {(r.doc_id, r.fingerprint): r.component_id for r in found}
+    wanted = {(i, ND.fingerprint_of(t)): c for (i, t), c in zip(rows, [2, None, 2, 3, 3])}
+    assert len(found) == 5 and groups == wanted
