@@ -40,7 +40,8 @@ def ranks_file(tokenizer_dir: str | None = None) -> str:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and group of near copies."""
     found = ND.near_duplicates(read(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
-    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return found.select("doc_id", digits, "component_id")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

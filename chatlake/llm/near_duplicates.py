@@ -24,9 +24,10 @@ a dense group of n near copies gives n - 1 edges.  Components of all edges are
 the groups.  No link is lost and none is approximate.
 
 Rows with a NULL or empty text, or without words, have fingerprint zero and
-link like any other.  Repeated ids give one output row per input row.  A row
-without an id belongs to the group of its exact fingerprint, or to NULL if no
-row with an id has that fingerprint, and it links no others.  Other columns of the input are ignored, whatever their names.
+link like any other.  Repeated ids give one output row per input row, and do not
+link different texts.  Rows without an id link like any other; the group of
+such rows alone has no id either.  Other columns of the input are ignored,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -72,13 +73,15 @@ def fingerprint_of(text: str | None, shingle_words: int = 4) -> int:
 def fingerprints(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 4
 ) -> DataFrame:
-    """``(doc_id, fingerprint)`` with the fingerprint as a signed bigint."""
+    """``(doc_id, text_key, fingerprint)``: a hash of the text, and the
+    fingerprint as a signed bigint."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col).cast("string")).alias("fingerprint"))
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_key"), simhash(text).alias("fingerprint"))
 
 
 # --- vantage-point trees -------------------------------------------------------------------------
@@ -229,8 +232,8 @@ def compare(prints: np.ndarray, mine: np.ndarray, rows: np.ndarray, groups: Grou
 
 
 def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Edges ``(a, b)`` between ``rep`` ids that span all links among the
-    distinct rows ``(fingerprint, rep)``."""
+    """Edges ``(a, b)`` that span all links among the distinct values of the
+    column ``fingerprint``."""
     cuts, reach = bands(max_bits)
     total = prints.count()
     share = min(1.0, SAMPLE_ROWS / max(1, total))
@@ -246,21 +249,21 @@ def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, reps = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            codes = batch.column(0).to_numpy()
             for band, tree, _, _ in trees:
                 for shard, rows, owned in route(tree, band_codes(codes.view(np.uint64), band), reach):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), shard)), pa.array(codes[rows]), pa.array(reps[rows]), pa.array(owned)],
-                        names=["shard", "fingerprint", "rep", "owned"],
+                        [pa.array(np.full(len(rows), shard)), pa.array(codes[rows]), pa.array(owned)],
+                        names=["shard", "fingerprint", "owned"],
                     )
 
     def search(key: tuple, shard: pa.Table) -> pa.Table:
-        codes, reps, owned = (shard.column(c).to_numpy() for c in ("fingerprint", "rep", "owned"))
+        codes, owned = (shard.column(c).to_numpy() for c in ("fingerprint", "owned"))
         band = next(b for b, _, low, high in trees if low <= key[0].as_py() < high)
         edges = np.array(shard_edges(codes.view(np.uint64), owned, band, reach, max_bits), np.int64).reshape(-1, 2)
-        return pa.table({"a": reps[edges[:, 0]], "b": reps[edges[:, 1]]})
+        return pa.table({"a": codes[edges[:, 0]], "b": codes[edges[:, 1]]})
 
-    dealt = stored(prints.mapInArrow(deal, "shard long, fingerprint long, rep long, owned boolean"), "shards")
+    dealt = stored(prints.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long, owned boolean"), "shards")
     return in_blocks(dealt).groupBy("shard", "cell").applyInArrow(search, "a long, b long")
 
 
@@ -283,16 +286,40 @@ def near_duplicates(
     shingle_words: int = 4,
     max_bits: int = 4,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (bigint) and
+    """One row per document: ``doc_id``, ``fingerprint`` (bigint),
     ``component_id``, the least id reachable over links of at most ``max_bits``
-    differing bits (its own if it has none)."""
+    differing bits (its own if it has none), ``component``, the least
+    fingerprint reachable, and ``text_key``, the hash of its text."""
     printed = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("rep")), "distinct-fingerprints")
-    components = connected_components(linked_pairs(distinct.where("rep IS NOT NULL"), max_bits))
-    named = stored(
-        distinct.join(components, F.col("rep") == F.col("node"), "left").select(
-            F.col("fingerprint").alias("print"), F.coalesce("component", "rep").alias("component_id")
+    distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    links = connected_components(linked_pairs(distinct, max_bits))
+    member = distinct.join(links, F.col("fingerprint") == F.col("node"), "left").select(
+        F.col("fingerprint").alias("print"), F.coalesce("component", "fingerprint").alias("component"), "least_id"
+    )
+    least = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = stored(member.drop("least_id").join(least, "component"), "fingerprint-components")
+    return printed.join(named, F.col("fingerprint") == F.col("print")).select(
+        "doc_id", "fingerprint", "component_id", "component", "text_key"
+    )
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the one with the
+    least id stays, or with the least hash of its text if no row has an id."""
+    groups = near_duplicates(docs, id_col, text_col, **how)
+    rows = groups.groupBy("component", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("repeats"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "repeats")).alias("least")
+    kept = stored(
+        rows.groupBy("component").agg(least).select(
+            F.col("least.doc_id").alias("kept_id"), F.col("least.text_key").alias("kept_key"), F.col("least.repeats").alias("repeats")
         ),
-        "fingerprint-components",
+        "kept-documents",
     )
-    return printed.join(named, F.col("fingerprint") == F.col("print")).select("doc_id", "fingerprint", "component_id")
+
+    def found(which: str) -> DataFrame:
+        some = kept.where(which)
+        same = docs[id_col].eqNullSafe(some["kept_id"]) & (F.xxhash64(docs[text_col].cast("string")) == some["kept_key"])
+        return docs.join(some, same, "left_semi")
+
+    # Rows equal in id and text are told apart by nothing; few documents have such repeats.
+    return found("repeats = 1").unionByName(found("repeats > 1").dropDuplicates([id_col, text_col]))

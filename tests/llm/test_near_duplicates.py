@@ -64,8 +64,9 @@ def test_trees_lose_no_link(spark, monkeypatch, max_bits, task_rows):
     dense = [prints[0] ^ np.uint64(sum(1 << int(b) for b in rng.integers(0, 64, 3))) for _ in range(300)]
     near = [p ^ np.uint64(sum(1 << int(b) for b in rng.integers(0, 64, 4))) for p in prints[:200]]
     prints = np.unique(np.concatenate([prints, dense, near]).astype(np.uint64))
-    table = spark.createDataFrame([(int(p.view(np.int64)), i) for i, p in enumerate(prints)], "fingerprint long, rep long")
-    edges = [(r.a, r.b) for r in ND.linked_pairs(table, max_bits).collect()]
+    place = {int(p.view(np.int64)): i for i, p in enumerate(prints)}
+    table = spark.createDataFrame([(p,) for p in place], "fingerprint long")
+    edges = [(place[r.a], place[r.b]) for r in ND.linked_pairs(table, max_bits).collect()]
     values = [int(p) for p in prints]
     assert all((values[a] ^ values[b]).bit_count() <= max_bits for a, b in edges)
     label = list(range(len(values)))
@@ -85,3 +86,23 @@ def test_rows_without_an_id(spark):
     groups = {(r.doc_id, r.fingerprint): r.component_id for r in found}
     wanted = {(i, ND.fingerprint_of(t)): c for (i, t), c in zip(rows, [2, None, 2, 3, 3])}
     assert len(found) == 5 and groups == wanted
+
+
+def test_a_repeated_id_does_not_link_its_texts(spark):
+    rows = [(5, "a b c d e"), (5, "f g h i j"), (7, "a b c d e"), (8, "f g h i j"), (8, "k l m n o"), (1, "k l m n o")]
+    found = ND.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1, 1), (5, 5), (5, 5), (7, 5), (8, 1), (8, 5)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [
+        (3, "a b c d e", "x"), (3, "a b c d e", "x"), (4, "a b c d e", "x"),  # the same row twice, and a copy
+        (3, "f g h i j", "x"), (2, "f g h i j", "x"),  # a kept id with a text that is a copy
+        (None, "k l m n o", "x"), (None, "k l m n o", "x"), (None, None, "x"), (None, "", "x"), (9, "p q r s t", "x"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component string")
+    kept = ND.one_of_each(docs)
+    assert kept.columns == docs.columns
+    found = sorted((str(r.doc_id), r.text or "") for r in kept.collect())
+    assert found == [("2", "f g h i j"), ("3", "a b c d e"), ("9", "p q r s t"), ("None", ""), ("None", "k l m n o")]
+    assert ND.one_of_each(docs.limit(0)).count() == 0
