@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm import jobs
 from chatlake.llm.language_id import UNKNOWN, fit, identify
-from chatlake.llm.near_duplicates import near_duplicates
+from chatlake.llm.near_duplicates import one_of_each
 from chatlake.llm.packing import pack_documents
 from chatlake.llm.secret_scan import mask_secrets
 from chatlake.llm.source_mixing import mix_sources
@@ -30,11 +30,8 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the least id of each group of near copies, and
-    documents without an id, which cannot be told apart."""
-    groups = near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.where("doc_id IS NULL OR doc_id = component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
+    """Keeps one document of each group of near copies, the one with the least id."""
+    return one_of_each(docs, shingle_words=4, max_bits=4)
 
 
 def without_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
