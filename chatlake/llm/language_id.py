@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.draws import identity_of
+
 #: Labelled documents per language that the network is fitted on, at most about.
 FIT_ROWS = 1_000
 #: Bytes in a window, and windows computed at a time.
@@ -142,7 +144,7 @@ def fit(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str =
     if not counts:
         return None
     share = F.coalesce(*[F.when(F.col(language_col) == n, int(min(1.0, FIT_ROWS / c) * (1 << 30))) for n, c in counts])
-    drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit("language")), F.lit(1 << 30)) < share
+    drawn = F.pmod(F.xxhash64(*identity_of(id_col, text_col), F.lit("language")), F.lit(1 << 30)) < share
     # An excerpt from a random place is all that training reads of a document.
     room = F.greatest(F.length(text_col) - WINDOW, F.lit(1))
     start = F.pmod(F.xxhash64(F.col(id_col), F.lit("start")), room) + 1

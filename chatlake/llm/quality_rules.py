@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.draws import identity_of
 from chatlake.session import stored
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -131,7 +132,7 @@ def judge(measured: DataFrame, rules: dict[str, Column] | None = None, text_col:
     rules = default_rules(text_col) if rules is None else rules
     total = measured.select(id_col).count()
     share = int(min(1.0, SAMPLE_ROWS / max(1, total)) * (1 << 30))
-    drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit("quality")), F.lit(1 << 30)) < share
+    drawn = F.pmod(F.xxhash64(*identity_of(id_col, text_col), F.lit("quality")), F.lit(1 << 30)) < share
     sample = stored(measured.where(drawn), "quality-sample")
     verdict = F.when(base_failed(), "base")
     for name in order_rules(sample, rules):

@@ -5,7 +5,7 @@ to each other.  A sample that draws records in proportion to their size gives
 splitters at even steps of bytes, and they cut the keys into many more ranges
 than there are shards.  Every range is then measured exactly.  Ranges that came
 out overfull, such as one text with very many copies, are subdivided by a hash
-of the record's id.  The pieces are dealt to the shards, largest first, each to
+of the record's id, or of its place in the input if it has none.  The pieces are dealt to the shards, largest first, each to
 the shard with least so far; a shard's records are numbered in the order of
 their keys.
 
@@ -84,7 +84,8 @@ def shard_records(
     text, carry = F.coalesce(F.col(text_col).cast("string"), F.lit("")), carry or {}
     size = (F.octet_length(text) + RECORD_BYTES).cast("long")
     rows = stored(
-        docs.select(F.col(id_col).alias("doc_id"), size.alias("size"), F.xxhash64(text).alias("key"), *(c.alias(n) for n, c in carry.items())),
+        docs.select(F.col(id_col).alias("doc_id"), size.alias("size"), F.xxhash64(text).alias("key"), *(c.alias(n) for n, c in carry.items()))
+        .withColumn("row", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())),
         "record-sizes",
     )
     ranges = shards * RANGES_PER_SHARD
@@ -96,12 +97,12 @@ def shard_records(
     first = [0]
     for n in parts:
         first.append(first[-1] + n)
-    within = F.pmod(F.xxhash64("doc_id"), F.get(numbers(parts), F.col("range")))
+    within = F.pmod(F.xxhash64("doc_id", "row"), F.get(numbers(parts), F.col("range")))
     pieces = ranged.withColumn("piece", (F.get(numbers(first), F.col("range")) + within).cast("int"))
     sizes = [0] * first[-1]
     for r in pieces.groupBy("piece").agg(F.sum("size").alias("bytes")).collect():
         sizes[r["piece"]] = r["bytes"]
     dealt = pieces.withColumn("shard", F.get(numbers(deal(sizes, shards)), F.col("piece")).cast("int"))
-    order = [F.col("key"), F.col("doc_id")]
-    numbered = number_within(dealt.select("doc_id", "size", "key", "shard", *carry), ["shard"], order, "slot", kind="bigint")
+    order = [F.col("key"), F.col("doc_id"), F.col("row")]
+    numbered = number_within(dealt.select("doc_id", "size", "key", "row", "shard", *carry), ["shard"], order, "slot", kind="bigint")
     return numbered.select("doc_id", "size", *carry, "shard", (F.col("slot") - 1).alias("slot"))

@@ -13,7 +13,8 @@ the shuffle goes by a hash of document and copy.
 
 Sources without a stated weight keep every document once, and so do rows of a
 source without any bytes.  NULL is a source like any other.  Repeated ids draw
-the same count.  Columns named ``copy`` or ``repetition_rate`` are replaced.
+the same count; a row without an id draws by its text.  Columns named ``copy``
+or ``repetition_rate`` are replaced.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from chatlake.llm.draws import identity_of
 from chatlake.session import stored
 
 #: Bytes that a row counts beside its text, so that short documents have weight too.
@@ -82,7 +84,8 @@ def mix_sources(
     # are not shuffled by source; if large, skewed sources are split.
     rates = stored(repetition_rates(docs, weights, source_col, text_col), "repetition-rates")
     # The upper 53 bits of the hash, as a number from 0 to just under 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
+    identity = identity_of(id_col, text_col)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(1 << 53))
     count = F.when(F.col("repetition_rate").isNull(), 1).otherwise(F.size(F.filter("steps", lambda p: p <= F.col("draw"))))
     copies = (
         docs.join(rates, F.col(source_col).eqNullSafe(F.col("mix_source")), "left")
@@ -91,5 +94,5 @@ def mix_sources(
         .where("copies > 0")
         .select(*docs.columns, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "repetition_rate")
     )
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col("copy"))
+    place = F.xxhash64(F.lit(seed + 1), *identity, F.col("copy"))
     return copies.withColumn("place", place).repartition("place").sortWithinPartitions("place").drop("place")

@@ -14,7 +14,8 @@ leaves a task does not grow with the rows it has seen.
 
 Vectors that are NULL, all zero, of another length than most, or that hold
 NULL or non-finite components take no part, neither as query nor as candidate.
-Equal scores go to the smaller id.  Extra columns are ignored.
+Equal scores go to the smaller id.  Rows that repeat an id are each candidates,
+but one query, with the least of their vectors.  Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -59,9 +60,10 @@ def estimates(queries: np.ndarray, turn: np.ndarray, codes, lengths, alignment,
     dimension = queries.shape[1]
     signs = np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1
     scale = lengths / alignment / np.sqrt(dimension)
-    guess = ((queries @ turn).astype(np.float32) @ signs.T) * scale
+    sizes = np.linalg.norm(queries, axis=1)[:, None]
+    guess = ((queries / sizes @ turn).astype(np.float32) @ signs.T) * scale * sizes
     spread = lengths * np.sqrt(np.maximum(0, 1 / alignment**2 - 1) / max(1, dimension - 1))
-    return guess, confidence * np.linalg.norm(queries, axis=1)[:, None] * spread
+    return guess, confidence * sizes * spread
 
 
 def exact(queries: np.ndarray, vectors: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -148,7 +150,8 @@ def nearest(
     given = given.where(F.size("vector") == dimension)
     turn = rotation(dimension, seed)
     index = stored(blocks(given.select("id", "vector"), INDEX_BLOCK, turn), "vector-index")
-    asked = stored(blocks(given.where("asks").select("id", "vector"), QUERY_BLOCK, None), "vector-queries")
+    asking_rows = given.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = stored(blocks(asking_rows, QUERY_BLOCK, None), "vector-queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, tuple] = {}

@@ -66,8 +66,9 @@ def labelled(digest: bytes) -> str:
     return "sha1:" + base64.b32encode(digest).decode()
 
 
-def record_id(page_id: int | None) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'page {page_id}').urn}>"
+def record_id(of: int | str | None) -> str:
+    """The same for the same page id or file name."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'page {of}').urn}>"
 
 
 def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, refers_url: str | None, date: str) -> bytes:
@@ -109,7 +110,7 @@ class RollingWriter:
             self.name = f"pages-{self.number:05d}-{len(self.files):05d}.warc.gz"
             self.temporary = f"{self.folder}/.{self.name}.{uuid.uuid4().hex}"
             self.out, self.records, self.size = self.store.open_output_stream(self.temporary, compression=None), 0, 0
-            info = {"WARC-Record-ID": record_id(None), "WARC-Date": self.date, "WARC-Filename": self.name, "Content-Type": "application/warc-fields"}
+            info = {"WARC-Record-ID": record_id(self.name), "WARC-Date": self.date, "WARC-Filename": self.name, "Content-Type": "application/warc-fields"}
             self.put(record("warcinfo", info, b"format: WARC File Format 1.1\r\n"))
         self.put(data)
         self.records += 1

@@ -35,3 +35,15 @@ def test_sizes_slots_and_hot_text(spark):
         assert sorted(r.slot for r in held) == list(range(len(held)))
         assert abs(sum(r["size"] for r in held) - total / 10) < 0.01 * total / 10
     assert S.shard_records(docs.limit(0)).count() == 0
+
+
+def test_equal_rows_without_an_id_are_split(spark):
+    rows = [(None, "same text")] * 3000 + [(i, f"other text {i}") for i in range(3000)]
+    found = S.shard_records(spark.createDataFrame(rows, "doc_id long, text string"), 10).collect()
+    held = defaultdict(list)
+    for r in found:
+        held[r.shard].append(r)
+    assert len(found) == 6000
+    assert all(sorted(r.slot for r in part) == list(range(len(part))) for part in held.values())
+    sizes = [sum(r["size"] for r in part) for part in held.values()]
+    assert len(sizes) == 10 and max(sizes) < 1.05 * min(sizes)

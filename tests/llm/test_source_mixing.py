@@ -40,3 +40,12 @@ def test_odd_rows(spark):
     )
     assert {r["copy"] for r in mix_sources(docs).collect()} <= set(range(50))
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_draw_by_their_text(spark):
+    rows = [(None, f"text {i:04}", "a") for i in range(2000)] + [(i, "text 0000", "b") for i in range(1000)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    counts = {r.source: r["count"] for r in mix.groupBy("source").count().collect()}
+    assert all(abs(n - 1500) < 6 * 1500**0.5 * 1.5 for n in counts.values())
+    order = [r.source for r in mix.select("source").collect()]
+    assert sum(a != b for a, b in zip(order, order[1:])) > 1000

@@ -40,3 +40,10 @@ def test_few_and_no_rows(spark):
     one = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in VS.nearest(one, F.col("vec_id") % 20 == 0).collect()] == [(0, 1, 1, 4.0)]
     assert VS.nearest(one.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_are_one_query(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3.0, 1.0]), (1, [3.0, 1.0]), (2, [2.0, 0.0]), (3, [-1e30, 1e30])]
+    given = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = VS.nearest(given, F.col("vec_id") % 20 == 0).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 3.0), (2, 1, 3.0), (3, 2, 2.0), (4, 3, -1e30)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 from pathlib import Path
 
 from chatlake.llm import warc as W
@@ -31,5 +32,7 @@ def test_round_trip(spark, tmp_path, monkeypatch):
     one, two = ({p.name: p.read_bytes() for p in (tmp_path / n).glob("pages-*")} for n in ("one", "two"))
     assert one == two
     assert gzip.decompress(next(iter(one.values()))).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
+    ids = re.findall(rb"WARC-Record-ID: (\S+)", b"".join(map(gzip.decompress, one.values())))
+    assert len(set(ids)) == len(ids) == len(htmls) + len(one)
     assert not list(Path(tmp_path).glob("*/.pages*"))
     assert W.read_pages(W.write_pages(pages.limit(0), str(tmp_path / "none"))).count() == 0
