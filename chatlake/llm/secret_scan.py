@@ -123,7 +123,9 @@ def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", text_col: str = "text"
     """
     live = F.filter("spans", lambda s: s["live"])
     found = find_secrets(docs.withColumn("text_key", F.xxhash64(F.col(text_col).cast("string"))), "text_key", text_col, **how)
-    hits = found.select(F.col("doc_id").alias("hit_key"), live.alias("live_spans")).where(F.size("live_spans") > 0).dropDuplicates(["hit_key"])
+    spans = found.select(F.col("doc_id").alias("hit_key"), live.alias("live")).where(F.size("live") > 0).dropDuplicates(["hit_key"])
+    # Written down, their size is known: if they are few they are broadcast, and texts are not shuffled.
+    hits = stored(spans.select("hit_key", F.col("live.start").alias("starts"), F.col("live.end").alias("ends")), "live-secrets")
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
@@ -139,7 +141,6 @@ def mask_secrets(docs: DataFrame, mask: str = "<SECRET>", text_col: str = "text"
 
         return pd.Series(map(one, texts, starts, ends), dtype="object")
 
-    spans = hits["live_spans"]
-    text = masked(docs[text_col], spans["start"], spans["end"]).alias(text_col)
+    text = masked(docs[text_col], hits["starts"], hits["ends"]).alias(text_col)
     joined = docs.join(hits, F.xxhash64(docs[text_col].cast("string")) == hits["hit_key"], "left")
     return joined.select(*(text if c == text_col else docs[c] for c in docs.columns))
