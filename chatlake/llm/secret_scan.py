@@ -30,6 +30,12 @@ from pyspark.sql import functions as F
 
 from chatlake.session import stored
 
+#: A private key between its marks: header lines if it has any, then base64; line ends may be escaped, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?!-)"
+    r"(?:(?:\s|\\+[nrt])*+[A-Za-z][A-Za-z0-9-]*+:(?:[^\r\n\\-]|-(?!----))*+)*+"
+    r"[A-Za-z0-9+/=\s\\]*+-----END [A-Z ]*PRIVATE KEY-----"
+)
 #: Kinds always reported: pattern, and the least length of its value (the last group, or all of it).
 BASE_KINDS = {
     "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 6),
@@ -40,8 +46,8 @@ BASE_KINDS = {
 LIVE_KINDS = {
     "prefixed": (re.compile(r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|glpat-[\w-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,}|[sr]k_live_[A-Za-z0-9]{16,}|AIza[\w-]{35})", re.A), 0),
     "jwt": (re.compile(r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", re.A), 0),
-    "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"), 0),
-    "login": (re.compile(r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,99}:([^\s:/@]{6,99})(?=@)", re.A), 0),
+    "private_key": (re.compile(PRIVATE_KEY), 0),
+    "login": (re.compile(r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]*+:([^\s:/@]{6,}+)(?=@)", re.A), 0),
 }
 KINDS = list(BASE_KINDS | LIVE_KINDS)
 #: A value held by this many owners, or by this many repositories, is a copied example.
