@@ -23,8 +23,12 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no recognisable language, and names the language of
-    those that lack it."""
-    found = identify(docs, fit(docs, F.lit(True)))
+    those that lack it.  If no document names its language, there is nothing to
+    learn languages from, and all documents stay as they are."""
+    network = fit(docs, F.lit(True))
+    if network is None:
+        return docs
+    found = identify(docs, network)
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -56,6 +56,12 @@ def test_pipeline(spark, odd):
     assert rows and max(filled.values()) <= 2048
 
 
+def test_documents_stay_if_none_names_its_language(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "more words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.with_known_language(spark, docs, "").collect())) == rows
+
+
 def test_documents_without_an_id_stay(spark):
     rows = [(1, "a b c d e"), (2, "a b c d e"), (None, "f g h i j"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "0 AS first_id")
