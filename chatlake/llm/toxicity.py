@@ -17,6 +17,8 @@ growing or shrinking.
   something is summed over the passages of a text, and a logistic curve, fitted
   on labelled documents that the words were not counted in, maps the sum to a
   probability.
+- Toxic and clean documents are drawn separately, so that rare toxic ones are
+  not lost; the curve is then moved to the shares that both have among all labels.
 
 NULL and empty texts have no passages and get the probability of no evidence.
 Without labelled rows of both kinds every score is 0.  Repeated rows are each
@@ -37,7 +39,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that the model is fitted on, at most about; this part of them fits the calibration.
+from chatlake.session import stored
+
+#: Labelled documents of each kind, toxic and clean, that the model is fitted on, at most about; this part of them fits the calibration.
 FIT_ROWS, CALIBRATION_PART = 16_000, 0.25
 #: Least and greatest length of the beginnings of words that are counted too.
 BEGINNINGS = (4, 8)
@@ -117,13 +121,21 @@ class Model:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * evidence + self.offset))))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFrame:
-    """``(doc_id, text, toxic)`` of about ``FIT_ROWS`` labelled documents."""
+def labelled(docs: DataFrame, labels: DataFrame, learn: Column) -> tuple[DataFrame, float] | None:
+    """``(doc_id, text, toxic)`` of about ``FIT_ROWS`` labelled documents of each
+    kind, and how many times likelier a toxic one was drawn than a clean one;
+    None if the labels are not of both kinds."""
     marked = labels.where(learn & F.col("toxic").isNotNull()).select(F.col("doc_id").alias("marked_id"), "toxic")
-    share = int(min(1.0, FIT_ROWS / max(1, marked.count())) * (1 << 30))
-    drawn = lambda key: F.pmod(F.xxhash64(F.col(key), F.lit("toxicity")), F.lit(1 << 30)) < share
-    texts = docs.where(drawn("doc_id")).select("doc_id", "text")
-    return texts.join(marked.where(drawn("marked_id")), F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "toxic")
+    is_toxic = F.col("toxic") > 0
+    shares = {kind: min(1.0, FIT_ROWS / n) for kind, n in marked.groupBy(is_toxic).count().collect()}
+    if len(shares) < 2:
+        return None
+    share = F.when(is_toxic, int(shares[True] * (1 << 30))).otherwise(int(shares[False] * (1 << 30)))
+    drawn = marked.where(F.pmod(F.xxhash64("marked_id", F.lit("toxicity")), F.lit(1 << 30)) < share)
+    # Written down, their size is known: they are few and are broadcast, and texts are not shuffled.
+    drawn = stored(drawn, "toxicity-labels")
+    rows = docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("marked_id")).select("doc_id", "text", "toxic")
+    return rows, shares[True] / shares[False]
 
 
 def word_scores(counted: DataFrame) -> dict[str, float]:
@@ -208,7 +220,10 @@ def logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, floa
 def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model | None:
     """A model from the rows of ``labels`` (``doc_id``, ``toxic``) where
     ``learn`` holds; None if they are not of both kinds."""
-    rows = labelled(docs, labels, learn)
+    found = labelled(docs, labels, learn)
+    if found is None:
+        return None
+    rows, favour = found
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(1000)) < int(1000 * CALIBRATION_PART)
     known = word_scores(rows.where(~calibrates))
     if not known:
@@ -222,7 +237,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column) -> Model | None:
     model = Model(known)
     model.decay, model.rate = extreme_value_constants(*np.array(clean, float).T)
     evidence = np.array([model.evidence(n, s) for n, s, _ in seen])
-    model.slope, model.offset = logistic_curve(evidence, np.array([t for *_, t in seen], float))
+    model.slope, offset = logistic_curve(evidence, np.array([t for *_, t in seen], float))
+    model.offset = offset - math.log(favour)
     return model
 
 

@@ -25,6 +25,18 @@ def test_segments_match_brute_force(scores):
     assert T.segments(scores) == plain_segments(scores)
 
 
+def test_rare_toxic_labels_are_all_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(T, "FIT_ROWS", 400)
+    # Made-up texts: one in 100 has the words that stand for toxic ones.
+    rows = [(i, f"plain words number {'grumble snarl' if i % 100 == 0 else 'about tea'} today", int(i % 100 == 0)) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = T.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+    scores = {r.doc_id: r.score for r in T.score_documents(docs.where("doc_id < 200"), model).collect()}
+    assert all((score > 0.5) == (i % 100 == 0) for i, score in scores.items())
+    # Texts without evidence are toxic no more often than the labels are.
+    assert model.probability(0.0) < 0.01
+
+
 def test_odd_rows_and_no_labels(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "word " * 100_000, 0), (3, "again", 0)], "doc_id long, text string, toxic int")
     marks = spark.createDataFrame([(1, 0), (3, None)], "doc_id long, toxic int")
