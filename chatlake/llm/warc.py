@@ -16,7 +16,7 @@ revisits which is found on digests; those decisions then travel to the pages'
 ranges as rows of their own, so page contents are shuffled once.
 
 NULL html is an empty payload; a NULL url is left out.  Extra columns are
-ignored.  Rows that repeat a page id are all written.
+ignored.  Rows that repeat a page id are all written, each by its own payload.
 """
 
 from __future__ import annotations
@@ -130,11 +130,11 @@ class RollingWriter:
 
 
 def revisits(pages: DataFrame, least: int) -> DataFrame:
-    """``(page_id, refers_to, refers_url)`` of pages whose payload a later page has."""
+    """``(page_id, digest, refers_to, refers_url)`` of pages whose payload a later page has."""
     known = pages.where(F.col("size") >= least)
     latest = known.groupBy("digest", "size").agg(F.max(F.struct("page_id", "url")).alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = known.select("page_id", "digest", "size").join(latest, ["digest", "size"])
-    return pairs.where("page_id < last.page_id").select("page_id", F.col("last.page_id").alias("refers_to"), F.col("last.url").alias("refers_url")).distinct()
+    return pairs.where("page_id < last.page_id").select("page_id", "digest", F.col("last.page_id").alias("refers_to"), F.col("last.url").alias("refers_url")).distinct()
 
 
 def write_pages(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, revisit_bytes: int = REVISIT_BYTES, date: str = DATE) -> DataFrame:
@@ -146,27 +146,27 @@ def write_pages(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, rev
     cuts = size_weighted_splitters(narrow.withColumn("size", F.col("size") + 1), "page_id", "size", min(MOST_RANGES, total // RANGE_BYTES + 1))
     decisions = revisits(narrow, revisit_bytes)
     nothing = lambda *names: [F.lit(None).cast("binary" if n == "html" else "long" if n == "refers_to" else "string").alias(n) for n in names]
-    rows = given.select("page_id", "url", "html", *nothing("refers_to", "refers_url"), F.lit(True).alias("is_page")).unionByName(
-        decisions.select("page_id", *nothing("url", "html"), "refers_to", "refers_url", F.lit(False).alias("is_page"))
+    rows = given.select("page_id", F.sha1("html").alias("digest"), "url", "html", *nothing("refers_to", "refers_url"), F.lit(True).alias("is_page")).unionByName(
+        decisions.select("page_id", "digest", *nothing("url", "html"), "refers_to", "refers_url", F.lit(False).alias("is_page"))
     )
     ranged = rows.withColumn("range", range_of(F.col("page_id"), cuts)).repartition(len(cuts) + 1, "range")
-    ordered = ranged.sortWithinPartitions("range", "page_id", "is_page")
+    ordered = ranged.sortWithinPartitions("range", "page_id", "digest", "is_page")
     store, root = opened(folder)
     store.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, decided, files = None, None, []
         for batch in batches:
-            for page_id, url, payload, refers_to, refers_url, is_page, number in zip(*batch.columns):
+            for page_id, digest, url, payload, refers_to, refers_url, is_page, number in zip(*batch.columns):
                 if writer is None or writer.number != number.as_py():
                     if writer:
                         writer.close()
                         files += writer.files
                     writer = RollingWriter(folder, number.as_py(), file_bytes, date)
                 if not is_page.as_py():
-                    decided = (page_id.as_py(), refers_to.as_py(), refers_url.as_py())
+                    decided = (page_id.as_py(), digest.as_py()), (refers_to.as_py(), refers_url.as_py())
                     continue
-                refers = decided[1:] if decided and decided[0] == page_id.as_py() else (None, None)
+                refers = decided[1] if decided and decided[0] == (page_id.as_py(), digest.as_py()) else (None, None)
                 writer.write(page_record(page_id.as_py(), url.as_py(), payload.as_py(), *refers, date))
         if writer:
             writer.close()

@@ -36,3 +36,14 @@ def test_round_trip(spark, tmp_path, monkeypatch):
     assert len(set(ids)) == len(ids) == len(htmls) + len(one)
     assert not list(Path(tmp_path).glob("*/.pages*"))
     assert W.read_pages(W.write_pages(pages.limit(0), str(tmp_path / "none"))).count() == 0
+
+
+def test_repeated_ids_keep_their_own_payloads(spark, tmp_path):
+    one, two, three = "one " * 300, "two " * 300, "three " * 300
+    rows = [(1, one), (1, two), (1, three), (2, one), (2, three), (3, three)]
+    pages = spark.createDataFrame([(i, f"http://h/{i}", h) for i, h in rows], "page_id long, url string, html string")
+    found = W.read_pages(W.write_pages(pages, str(tmp_path / "repeated"))).collect()
+    digest = lambda html: hashlib.sha1(html.encode()).hexdigest()
+    wanted = [(1, one, 2), (1, two, None), (1, three, 3), (2, one, None), (2, three, 3), (3, three, None)]
+    assert {(r.page_id, r.payload_digest, r.refers_to) for r in found} == {(i, digest(h), to) for i, h, to in wanted}
+    assert len(found) == 6 and {r.payload.decode() for r in found if r.payload} == {one, two, three}
