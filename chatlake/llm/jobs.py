@@ -13,13 +13,15 @@ from chatlake.llm import near_duplicates as ND
 from chatlake.llm import packing as PK
 from chatlake.llm import quality_rules as QR
 from chatlake.llm import secret_scan as SS
+from chatlake.llm import set_duplicates as SD
 from chatlake.llm import sharding as SH
 from chatlake.llm import source_mixing as SM
+from chatlake.llm import token_alignment as TA
 from chatlake.llm import toxicity as TX
 from chatlake.llm import vector_search as VS
 from chatlake.llm import warc as WA
 
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, MODEL_FILE = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -31,10 +33,10 @@ def fold(id_col: str, folds: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def ranks_file(tokenizer_dir: str | None = None) -> str:
-    """The vocabulary that documents are packed with; the folder defaults to
-    the environment's TOKENIZER_DIR."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+def ranks_file(tokenizer_dir: str | None = None, name: str = RANKS_FILE) -> str:
+    """The vocabulary that documents are packed with, or another file beside it;
+    the folder defaults to the environment's TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +113,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     found = TX.score_documents(docs, model)
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", predicted)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up between a byte-level and a piece
+    vocabulary, with a checksum of the groups, and how common its links are."""
+    found = TA.align(read(spark, data_dir, "documents"), ranks_file(), ranks_file(name=MODEL_FILE))
+    checksum = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return TA.with_support(found.withColumn("groups_sha256", checksum).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their five-word shingles, and
+    which document of each group to keep."""
+    found = SD.near_duplicate_sets(read(spark, data_dir, "documents"), shingle_words=5, percent=85)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
