@@ -36,12 +36,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlake.llm.questions import put_to_shards
 from chatlake.session import stored
 
 #: Vectors in a shard, about, in a leaf of its tree, and branches of a node.
 SHARD_ROWS, LEAF_ROWS, BRANCHES = 16_384, 128, 8
-#: Questions that travel together, and outermost boxes compared with them at a time.
-QUESTIONS, BOXES = 1_024, 256
+#: Questions that travel together, outermost boxes compared with them at a time,
+#: and questions that one task puts to a shard.
+QUESTIONS, BOXES, TASK_QUESTIONS = 1_024, 256, 65_536
 #: Coordinates that shards are tiled by.
 TILED = 2
 
@@ -118,7 +120,8 @@ def tiled(given: DataFrame) -> DataFrame:
 
 
 def planted(rows: DataFrame, dimension: int, scale: float) -> DataFrame:
-    """One row per shard: ``shard, points, nodes, box``."""
+    """One row per shard: ``shard``, ``held`` (the root, the other nodes and the
+    points) and ``box`` (the root)."""
     point, node, _ = kinds(dimension)
 
     def pack(key: tuple, part: pa.Table) -> pa.Table:
@@ -126,10 +129,10 @@ def planted(rows: DataFrame, dimension: int, scale: float) -> DataFrame:
         points["id"], points["label"] = part.column("id").to_numpy(), part.column("label").to_numpy()
         points["vector"] = whole(part.column("vector"), dimension, scale)
         points, nodes = packed(points, node)
-        found = [[key[0].as_py()], [points.tobytes()], [nodes.tobytes()], [nodes[:1].tobytes()]]
-        return pa.table([pa.array(c, k) for c, k in zip(found, [pa.int64()] + [pa.binary()] * 3)], names=["shard", "points", "nodes", "box"])
+        found = [[key[0].as_py()], [nodes.tobytes() + points.tobytes()], [nodes[:1].tobytes()]]
+        return pa.table([pa.array(c, k) for c, k in zip(found, [pa.int64(), pa.binary(), pa.binary()])], names=["shard", "held", "box"])
 
-    return rows.select("shard", "id", "label", "vector").groupBy("shard").applyInArrow(pack, "shard long, points binary, nodes binary, box binary")
+    return rows.select("shard", "id", "label", "vector").groupBy("shard").applyInArrow(pack, "shard long, held binary, box binary")
 
 
 def whole(column: pa.ChunkedArray, dimension: int, scale: float) -> np.ndarray:
@@ -181,19 +184,23 @@ def best(trees: DataFrame, asked: DataFrame, dimension: int, scale: float, k: in
             useful &= given["home"][:, None] != np.array(shards)[None, :]
             yield rows_for([(s, given[useful[:, i]]) for i, s in enumerate(shards) if useful[:, i].any()])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for questions, points, nodes in rows_of(batches):
-            given, points, nodes = np.frombuffer(questions, question), np.frombuffer(points, point), np.frombuffer(nodes, node)
-            vectors = np.ascontiguousarray(points["vector"])
-            bounds = reach(given["vector"], nodes)
-            found = [answers(q, points, vectors, nodes, low, high, k, same) for q, low, high in zip(given, *bounds)]
-            keys = np.repeat(given["key"], [len(ids) for ids, _ in found])
-            ids, scores = (np.concatenate([f[i] for f in found]) for i in range(2))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, ids, scores.astype(np.int64))], names=["key", "id", "score"])
-
-    def put(work: DataFrame) -> DataFrame:
-        return work.join(trees, "shard").select("questions", "points", "nodes").mapInArrow(ask, "key long, id long, score long")
-
+    def opened(held: bytes) -> tuple:
+        # The root's rows are all points.
+        count = int(np.frombuffer(held, node, 1)["rows"][0, 1])
+        points = np.frombuffer(held, point, offset=len(held) - count * point.itemsize)
+        nodes = np.frombuffer(held, node, (len(held) - points.nbytes) // node.itemsize)
+        return points, np.ascontiguousarray(points["vector"]), nodes
+
+    def answer(tree: tuple, questions: bytes) -> pa.RecordBatch:
+        given, (points, vectors, nodes) = np.frombuffer(questions, question), tree
+        bounds = reach(given["vector"], nodes)
+        found = [answers(q, points, vectors, nodes, low, high, k, same) for q, low, high in zip(given, *bounds)]
+        keys = np.repeat(given["key"], [len(ids) for ids, _ in found])
+        ids, scores = (np.concatenate([f[i] for f in found]) for i in range(2))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, ids, scores.astype(np.int64))], names=["key", "id", "score"])
+
+    parts = max(1, -(-asked.count() // TASK_QUESTIONS))
+    put = lambda questions: put_to_shards(questions, trees, parts, opened, answer, "key long, id long, score long")
     asked = asked.withColumn("bar", F.lit(float("-inf")))
     near = stored(put(in_bundles(asked, dimension, scale).mapInArrow(send_home, sent)), "answers-at-home")
     bars = near.groupBy("key").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).cast("double").alias("found"))

@@ -30,14 +30,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatlake.llm.sharding import range_of, size_weighted_splitters
+from chatlake.llm.sorted_arrays import count_upto
 from chatlake.session import run_dir, stored
 
-#: Payload bytes that a range holds, about, and the most ranges.
-RANGE_BYTES, MOST_RANGES = 8 << 20, 4_096
+#: Payload bytes that a range holds, about, and ids sampled for each range.
+RANGE_BYTES, SAMPLED_IDS = 64 << 20, 8
 #: Compressed bytes at which a file is closed.
 FILE_BYTES = 64 << 20
 #: Payloads below this many bytes are always written in full.
@@ -49,8 +49,8 @@ READ_BYTES = 1 << 20
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path there; plain paths and any scheme that
-    Arrow knows."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    Arrow knows, with Spark's names for S3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", path)))
 
 
 def record(kind: str, fields: dict[str, str | None], block: bytes) -> bytes:
@@ -137,19 +137,38 @@ def revisits(pages: DataFrame, least: int) -> DataFrame:
     return pairs.where("page_id < last.page_id").select("page_id", "digest", F.col("last.page_id").alias("refers_to"), F.col("last.url").alias("refers_url")).distinct()
 
 
+def range_starts(sizes: DataFrame) -> tuple[int, DataFrame]:
+    """The number of ranges, and one row ``(starts)`` with the ascending first ids
+    of all ranges but the first, so that each holds about ``RANGE_BYTES``.
+
+    Ids are drawn with a chance that grows with their ``size``; only this sample,
+    a few ids for each range, is put in order."""
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    ranges = int(total // RANGE_BYTES) + 1
+    luck = F.pmod(F.xxhash64("page_id", "digest", F.lit("ranges")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    hits = F.floor(F.col("size") * F.lit(ranges * SAMPLED_IDS / max(1, total)) + luck)
+    drawn = sizes.where("page_id IS NOT NULL").groupBy("page_id").agg(F.sum(hits).alias("hits")).where("hits > 0")
+    seen = drawn.withColumn("upto", F.sum("hits").over(Window.orderBy("page_id"))).withColumn("whole", F.sum("hits").over(Window.partitionBy()))
+    number = lambda hits: F.floor(hits * ranges / F.col("whole"))
+    starts = seen.where(number(F.col("upto") - F.col("hits")) < number(F.col("upto"))).where("upto < whole")
+    found = stored(starts.agg(F.sort_array(F.collect_list("page_id")).alias("starts")), "range-starts")
+    return found.select(F.size("starts")).first()[0] + 1, found
+
+
 def write_pages(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, revisit_bytes: int = REVISIT_BYTES, date: str = DATE) -> DataFrame:
     """The manifest: ``path, records, bytes`` of every file written to ``folder``."""
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     given = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.cast("binary").alias("html"))
     narrow = stored(given.select("page_id", "url", F.sha1("html").alias("digest"), F.octet_length("html").cast("long").alias("size")), "page-digests")
-    total = narrow.agg(F.sum(F.col("size") + 1)).first()[0] or 0
-    cuts = size_weighted_splitters(narrow.withColumn("size", F.col("size") + 1), "page_id", "size", min(MOST_RANGES, total // RANGE_BYTES + 1))
+    ranges, starts = range_starts(narrow.withColumn("size", F.col("size") + 1))
     decisions = revisits(narrow, revisit_bytes)
     nothing = lambda *names: [F.lit(None).cast("binary" if n == "html" else "long" if n == "refers_to" else "string").alias(n) for n in names]
     rows = given.select("page_id", F.sha1("html").alias("digest"), "url", "html", *nothing("refers_to", "refers_url"), F.lit(True).alias("is_page")).unionByName(
         decisions.select("page_id", "digest", *nothing("url", "html"), "refers_to", "refers_url", F.lit(False).alias("is_page"))
     )
-    ranged = rows.withColumn("range", range_of(F.col("page_id"), cuts)).repartition(len(cuts) + 1, "range")
+    # One row of starts goes to every task: 8 bytes for each RANGE_BYTES of pages.
+    ranged = rows.crossJoin(F.broadcast(starts)).withColumn("range", count_upto(F.col("starts"), F.col("page_id"))).drop("starts")
+    ranged = ranged.repartitionById(ranges, "range")
     ordered = ranged.sortWithinPartitions("range", "page_id", "digest", "is_page")
     store, root = opened(folder)
     store.create_dir(root)
@@ -231,8 +250,9 @@ def read_pages(manifest: DataFrame) -> DataFrame:
                 yield send(rows)
 
     schema = "page_id long, url string, record_type string, payload binary, payload_bytes long, payload_digest string, refers_to long"
-    files = manifest.select("path").repartition(max(1, manifest.count()), "path")
-    return files.mapInArrow(read, schema)
+    number = F.row_number().over(Window.orderBy("path"))
+    files = manifest.select("path", number.alias("number")).repartitionById(max(1, manifest.count()), "number")
+    return files.select("path").mapInArrow(read, schema)
 
 
 def archive_folder(pages: DataFrame) -> str:

@@ -6,16 +6,46 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake.llm.source_mixing import mix_sources, poisson_steps
 
 
-@pytest.mark.parametrize("rate", [0.01, 1.0, 7.5, 2000.0])
+@pytest.mark.parametrize("rate", [0.01, 1.0, 7.5, 2000.0, 1e7])
 def test_steps_have_the_stated_mean(rate):
-    steps = [0.0, *poisson_steps(rate)]
-    chances = [b - a for a, b in zip(steps, steps[1:])]
-    assert math.isclose(sum(k * p for k, p in enumerate(chances)), rate, rel_tol=1e-9)
-    assert math.isclose(steps[-1], 1)
+    first, steps = poisson_steps(rate)
+    chances = [b - a for a, b in zip([0.0, *steps], steps)]
+    assert math.isclose(sum((first + k) * p for k, p in enumerate(chances)), rate, rel_tol=1e-6)
+    assert math.isclose(steps[-1], 1, rel_tol=1e-6) and len(steps) < 100_000
+
+
+def plain_copies(rate: float, draw: float) -> int:
+    """The least count whose cumulated chance exceeds ``draw``."""
+    count, chance = 0, math.exp(-rate)
+    upto = chance
+    while upto <= draw:
+        count += 1
+        chance *= rate / count
+        upto += chance
+    return count
+
+
+def test_copies_equal_plain_inversion(spark):
+    rows = [(i, "t" * (i % 50), "wide" if i % 3 else "narrow") for i in range(900)] + [(900, "alone" * 30, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", "1 AS copies", "2 AS steps", "3 AS doc")
+    got = Counter(r.doc_id for r in mix_sources(docs, seed=9).select("doc_id").collect())
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text) + 1
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(9), "doc_id"), 11) / float(1 << 53)
+    for doc, source, drawn in docs.select("doc_id", "source", draw).collect():
+        assert got[doc] == plain_copies(sum(sizes.values()) / 3 / sizes[source], drawn)
+
+
+def test_one_document_beside_a_large_source(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('x', 99) AS text", "IF(id = 7, NULL, 'large') AS source")
+    mix = mix_sources(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.countDistinct("copy").alias("numbers")).where("doc_id = 7").first()
+    assert mix.n == mix.numbers and abs(mix.n - 10_000) < 600
 
 
 def test_weights_hold_and_seed_decides(spark):

@@ -7,6 +7,8 @@ import hashlib
 import re
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from chatlake.llm import warc as W
 
 
@@ -47,3 +49,23 @@ def test_repeated_ids_keep_their_own_payloads(spark, tmp_path):
     wanted = [(1, one, 2), (1, two, None), (1, three, 3), (2, one, None), (2, three, 3), (3, three, None)]
     assert {(r.page_id, r.payload_digest, r.refers_to) for r in found} == {(i, digest(h), to) for i, h, to in wanted}
     assert len(found) == 6 and {r.payload.decode() for r in found if r.payload} == {one, two, three}
+
+
+def test_each_task_writes_one_range_however_many_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(W, "RANGE_BYTES", 500)
+    pages = spark.range(60_000).selectExpr("id * 3 AS page_id", "'u' AS url", "repeat('x', 60) AS html")
+    sizes = pages.selectExpr("page_id", "sha1(html) AS digest", "61L AS size")
+    ranges, starts = W.range_starts(sizes)
+    assert ranges > 4_096 and len(starts.first().starts) == ranges - 1
+    held = sizes.crossJoin(starts).groupBy(W.count_upto(F.col("starts"), F.col("page_id")).alias("range")).count().collect()
+    assert sorted(r.range for r in held) == list(range(ranges)) and max(r["count"] for r in held) < 60
+    monkeypatch.setattr(W, "RANGE_BYTES", 100_000)
+    manifest = W.write_pages(pages, str(tmp_path / "many")).collect()
+    numbers = [r.path.rsplit("-", 2)[1] for r in manifest]
+    assert len(set(numbers)) == len(numbers) > 20 and sum(r.records for r in manifest) == 60_000
+
+
+def test_names_of_object_stores():
+    for scheme in ("s3", "s3a", "s3n"):
+        store, path = W.opened(f"{scheme}://bucket/folder?region=eu-west-1")
+        assert (store.type_name, path) == ("s3", "bucket/folder")
