@@ -13,11 +13,13 @@ trees under Hamming distance:
   radius go left, the others right.  A fingerprint so close to the radius that
   a partner may lie across it also visits the right side (as a query only).
 - The top of each tree is fitted on a bounded sample and gives the shards that
-  Spark deals out.  Inside a shard the tree grows on until leaves are small,
-  and there the full distance decides.
+  Spark deals out.  A shard that is still overfull gets a sample and a subtree
+  of its own, and only its fingerprints are dealt again, until all shards fit.
+  Inside a shard the tree grows on until leaves are small, and there the full
+  distance decides.
 - Fingerprints that crowd around one point cannot be told apart by any bound.
-  A shard that such a crowd overfills is cut into blocks at random, and every
-  two blocks meet in a task of their own.
+  Only a shard that such a crowd overfills is cut into blocks at random, and
+  every two blocks meet in a task of their own.
 
 Each shard returns edges that span what it has found linked, not every pair:
 a dense group of n near copies gives n - 1 edges.  Components of all edges are
@@ -32,26 +34,29 @@ whatever their names.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.plans.components import connected_components
 from chatlake.session import stored
 
-#: Distinct fingerprints that the top of the trees is fitted on, at most about.
+#: Distinct fingerprints that the top of the trees, or a subtree, is fitted on, at most about.
 SAMPLE_ROWS = 65_536
 #: Distinct fingerprints that one shard should own, and the least sample rows behind a shard.
 SHARD_ROWS, SHARD_SAMPLE = 4_096, 16
-#: Fingerprints that one task gets, at most about; fuller shards are cut into blocks.
-TASK_ROWS = 1 << 20
+#: Fingerprints, visitors included, beyond which a shard is split, and those that
+#: one task gets at most about.
+FULL_ROWS, TASK_ROWS = 1 << 18, 1 << 20
 #: Leaves this small are compared outright.
 LEAF_ROWS = 256
 #: Fingerprint pairs compared at a time, which bounds memory.
@@ -142,9 +147,9 @@ def sides(codes: np.ndarray, owned: np.ndarray, vantage: int, radius: int, reach
     return (goes_in, owned & within), (goes_out, owned & ~within)
 
 
-def route(tree: Tree, codes: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def route(tree: Tree, codes: np.ndarray, owned: np.ndarray, reach: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """``(shard, rows, owned)`` for each shard that any of ``codes`` must see."""
-    waiting = [(tree, np.arange(len(codes)), np.ones(len(codes), bool))]
+    waiting = [(tree, np.arange(len(codes)), owned)]
     while waiting:
         node, rows, owned = waiting.pop()
         if not len(rows):
@@ -231,52 +236,123 @@ def compare(prints: np.ndarray, mine: np.ndarray, rows: np.ndarray, groups: Grou
 # --- the distributed search ----------------------------------------------------------------------
 
 
-def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Edges ``(a, b)`` that span all links among the distinct values of the
-    column ``fingerprint``."""
-    cuts, reach = bands(max_bits)
+def drawn(rows: DataFrame, total: Column) -> DataFrame:
+    """About ``SAMPLE_ROWS`` of ``total`` fingerprints, chosen by their hash."""
+    luck = F.pmod(F.xxhash64(F.col("fingerprint"), F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return rows.where(luck * total < SAMPLE_ROWS)
+
+
+def leaf_sample(sampled: int, total: int) -> int:
+    """Sampled fingerprints behind one shard."""
+    return max(SHARD_SAMPLE, math.ceil(sampled * SHARD_ROWS / max(1, total) / 2))
+
+
+def dealt_out(prints: DataFrame, cuts: list[tuple[int, int]], reach: int) -> DataFrame:
+    """``(band, shard, fingerprint, owned)`` by the tops of the trees."""
     total = prints.count()
-    share = min(1.0, SAMPLE_ROWS / max(1, total))
-    drawn = prints.where(F.pmod(F.xxhash64(F.col("fingerprint"), F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = np.sort(np.array([r[0] for r in drawn.select("fingerprint").collect()], np.int64)).view(np.uint64)
+    sample = np.sort(np.array([r[0] for r in drawn(prints, F.lit(total)).select("fingerprint").collect()], np.int64)).view(np.uint64)
     np.random.default_rng(0).shuffle(sample)
-    leaf_sample = max(SHARD_SAMPLE, math.ceil(len(sample) * SHARD_ROWS / max(1, total) / 2))
-    trees, free = [], 0
-    for band in cuts:
-        tree, after = fit_tree(band_codes(sample, band), reach, leaf_sample, free)
-        trees.append((band, tree, free, after))
-        free = after
+    trees = [fit_tree(band_codes(sample, band), reach, leaf_sample(len(sample), total), 0)[0] for band in cuts]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = batch.column(0).to_numpy()
-            for band, tree, _, _ in trees:
-                for shard, rows, owned in route(tree, band_codes(codes.view(np.uint64), band), reach):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), shard)), pa.array(codes[rows]), pa.array(owned)],
-                        names=["shard", "fingerprint", "owned"],
-                    )
+            for number, (band, tree) in enumerate(zip(cuts, trees)):
+                yield from dealt_rows(number, tree, band, codes, np.ones(len(codes), bool), reach)
+
+    return prints.select("fingerprint").mapInArrow(deal, "band int, shard long, fingerprint long, owned boolean")
+
+
+def dealt_rows(number: int, tree: Tree, band: tuple[int, int], codes: np.ndarray, owned: np.ndarray, reach: int) -> Iterator[pa.RecordBatch]:
+    for shard, rows, own in route(tree, band_codes(codes.view(np.uint64), band), owned, reach):
+        columns = [pa.array(np.full(len(rows), number, np.int32)), pa.array(np.full(len(rows), shard)), pa.array(codes[rows]), pa.array(own)]
+        yield pa.RecordBatch.from_arrays(columns, names=["band", "shard", "fingerprint", "owned"])
+
+
+def dealt_again(held: DataFrame, cuts: list[tuple[int, int]], reach: int) -> tuple[DataFrame, DataFrame]:
+    """Subtrees ``(band, shard, tree)`` of overfull shards that can be split, and
+    the rows of those shards, dealt out by them.  ``held`` also has ``total``, the
+    rows of the shard, and ``own``, those that it owns."""
+
+    def fit(key: tuple, sample: pa.Table) -> pa.Table:
+        codes = np.sort(sample.column("fingerprint").to_numpy()).view(np.uint64)
+        np.random.default_rng(0).shuffle(codes)
+        size = leaf_sample(len(codes), sample.column("own")[0].as_py())
+        tree, leaves = fit_tree(band_codes(codes, cuts[key[0].as_py()]), reach, size, 0)
+        found = [[k.as_py()] * (leaves > 1) for k in key] + [[json.dumps(tree)] * (leaves > 1)]
+        return pa.table([pa.array(c, k) for c, k in zip(found, (pa.int32(), pa.int64(), pa.string()))], names=["band", "shard", "tree"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
+        for batch in batches:
+            texts = batch.column(2)
+            # A subtree comes before the rows that it deals out.
+            bounds = np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for low, high in zip([-1, *bounds], [*bounds, len(batch)]):
+                tree = json.loads(texts[low].as_py()) if low >= 0 else tree
+                if rows := batch.slice(low + 1, high - low - 1):
+                    number, shard = rows.column(0)[0].as_py(), rows.column(1)[0].as_py()
+                    codes, owned = (rows.column(i).to_numpy(zero_copy_only=False) for i in (3, 4))
+                    for found in dealt_rows(number, tree, cuts[number], codes, owned, reach):
+                        yield found.append_column("parent", pa.array(np.full(len(found), shard)))
+
+    sample = drawn(held.where("owned"), F.col("own"))
+    trees = stored(sample.groupBy("band", "shard").applyInArrow(fit, "band int, shard long, tree string"), "subtrees")
+    parts = F.ceil(F.col("total") / TASK_ROWS)
+    place = F.pmod(F.xxhash64("fingerprint"), parts).alias("part")
+    sizes = held.select("band", "shard", "total").distinct()
+    each = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
+    nothing = (F.lit(None).cast("long").alias("fingerprint"), F.lit(None).cast("boolean").alias("owned"))
+    rows = held.join(trees.select("band", "shard"), ["band", "shard"]).select("band", "shard", F.lit(None).cast("string").alias("tree"), "fingerprint", "owned", place)
+    both = rows.unionByName(trees.join(sizes, ["band", "shard"]).select("band", "shard", "tree", *nothing, each))
+    ordered = both.repartition("band", "shard", "part").sortWithinPartitions("band", "shard", "part", F.col("tree").isNull())
+    again = ordered.drop("part").mapInArrow(deal, "band int, shard long, fingerprint long, owned boolean, parent long")
+    return trees, again.select("band", F.xxhash64("parent", "shard").alias("shard"), "fingerprint", "owned")
+
+
+def in_shards(prints: DataFrame, cuts: list[tuple[int, int]], reach: int) -> DataFrame:
+    """``(band, shard, cell, fingerprint, owned)``: every shard fits a task, and
+    so does every cell of a shard that no tree can split."""
+    waiting, ready = stored(dealt_out(prints, cuts, reach), "shards"), []
+    crowds = None
+    while True:
+        sizes = waiting.groupBy("band", "shard").agg(F.count(F.lit(1)).alias("total"), F.count_if("owned").alias("own"))
+        full = stored(sizes.where(F.col("total") > FULL_ROWS), "full-shards")
+        if full.isEmpty():
+            ready.append(waiting)
+            break
+        held = waiting.join(full, ["band", "shard"])
+        trees, again = dealt_again(held, cuts, reach)
+        ready.append(waiting.join(full, ["band", "shard"], "left_anti"))
+        crowd = held.join(trees, ["band", "shard"], "left_anti")
+        crowds = crowd if crowds is None else crowds.unionByName(crowd)
+        waiting = stored(again, "shards")
+    alone = F.lit(0).cast("long").alias("cell")
+    fitting = reduce(DataFrame.unionByName, ready).select("band", "shard", alone, "fingerprint", "owned")
+    return fitting if crowds is None else fitting.unionByName(in_blocks(crowds))
+
+
+def in_blocks(crowds: DataFrame) -> DataFrame:
+    """The rows of overfull shards, each in one ``cell`` for every block that
+    its own block of the shard meets."""
+    blocks = F.ceil(2 * F.col("total") / TASK_ROWS)
+    mine = F.pmod(F.xxhash64("fingerprint"), blocks)
+    meets = lambda other: F.least(mine, other) * blocks + F.greatest(mine, other)
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), meets)
+    return crowds.select("band", "shard", F.explode(cells).alias("cell"), "fingerprint", "owned")
+
+
+def linked_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Edges ``(a, b)`` that span all links among the distinct values of the
+    column ``fingerprint``."""
+    cuts, reach = bands(max_bits)
 
     def search(key: tuple, shard: pa.Table) -> pa.Table:
         codes, owned = (shard.column(c).to_numpy() for c in ("fingerprint", "owned"))
-        band = next(b for b, _, low, high in trees if low <= key[0].as_py() < high)
-        edges = np.array(shard_edges(codes.view(np.uint64), owned, band, reach, max_bits), np.int64).reshape(-1, 2)
+        edges = np.array(shard_edges(codes.view(np.uint64), owned, cuts[key[0].as_py()], reach, max_bits), np.int64).reshape(-1, 2)
         return pa.table({"a": codes[edges[:, 0]], "b": codes[edges[:, 1]]})
 
-    dealt = stored(prints.select("fingerprint").mapInArrow(deal, "shard long, fingerprint long, owned boolean"), "shards")
-    return in_blocks(dealt).groupBy("shard", "cell").applyInArrow(search, "a long, b long")
-
-
-def in_blocks(dealt: DataFrame) -> DataFrame:
-    """``dealt`` with the ``cell`` of its shard that each row goes to: one for
-    most shards, and one for every two blocks of an overfull shard."""
-    sizes = dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > TASK_ROWS)
-    full = stored(sizes.select(F.col("shard").alias("full"), F.ceil(2 * F.col("held") / TASK_ROWS).alias("blocks")), "full-shards")
-    mine = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    meets = lambda other: F.least(mine, other) * F.col("blocks") + F.greatest(mine, other)
-    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), meets)
-    placed = dealt.join(full, F.col("shard") == F.col("full"), "left")
-    return placed.select(*dealt.columns, F.explode(F.coalesce(cells, F.array(F.lit(0).cast("long")))).alias("cell"))
+    return in_shards(prints, cuts, reach).groupBy("band", "shard", "cell").applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(
@@ -308,18 +384,19 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     least id stays, or with the least hash of its text if no row has an id."""
     groups = near_duplicates(docs, id_col, text_col, **how)
     rows = groups.groupBy("component", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("repeats"))
-    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "repeats")).alias("least")
-    kept = stored(
-        rows.groupBy("component").agg(least).select(
-            F.col("least.doc_id").alias("kept_id"), F.col("least.text_key").alias("kept_key"), F.col("least.repeats").alias("repeats")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    shared = rows.groupBy("component").agg(F.min(place).alias("least"), F.sum("repeats").alias("held")).where("held > 1")
+    copies = stored(
+        rows.join(shared, "component").select(
+            F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key"), place.eqNullSafe(F.col("least")).alias("stays")
         ),
-        "kept-documents",
+        "copies",
     )
 
-    def found(which: str) -> DataFrame:
-        some = kept.where(which)
-        same = docs[id_col].eqNullSafe(some["kept_id"]) & (F.xxhash64(docs[text_col].cast("string")) == some["kept_key"])
-        return docs.join(some, same, "left_semi")
+    def found(some: DataFrame, how: str) -> DataFrame:
+        same = docs[id_col].eqNullSafe(some["copy_id"]) & (F.xxhash64(docs[text_col].cast("string")) == some["copy_key"])
+        return docs.join(some, same, how)
 
-    # Rows equal in id and text are told apart by nothing; few documents have such repeats.
-    return found("repeats = 1").unionByName(found("repeats > 1").dropDuplicates([id_col, text_col]))
+    # Rows equal in id and text are told apart by nothing, so one of them is taken.
+    stay = found(copies.where("stays"), "left_semi").dropDuplicates([id_col, text_col])
+    return found(copies, "left_anti").unionByName(stay)

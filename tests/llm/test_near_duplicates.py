@@ -54,9 +54,11 @@ def test_documents_match_brute_force(spark):
     assert [r.component_id for r in rows] == plain_components(prints, 4)
 
 
-@pytest.mark.parametrize("max_bits,task_rows", [(0, 1000), (1, 1000), (3, 60), (4, 1000), (4, 60), (7, 200)])
-def test_trees_lose_no_link(spark, monkeypatch, max_bits, task_rows):
+@pytest.mark.parametrize("max_bits,task_rows,sample", [(0, 1000, 65_536), (1, 1000, 100), (3, 60, 100), (4, 1000, 65_536), (4, 60, 200), (7, 200, 100)])
+def test_trees_lose_no_link(spark, monkeypatch, max_bits, task_rows, sample):
     monkeypatch.setattr(ND, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(ND, "FULL_ROWS", task_rows)
+    monkeypatch.setattr(ND, "SAMPLE_ROWS", sample)
     monkeypatch.setattr(ND, "SHARD_ROWS", 40)
     monkeypatch.setattr(ND, "LEAF_ROWS", 10)
     rng = np.random.default_rng(1)
@@ -76,6 +78,18 @@ def test_trees_lose_no_link(spark, monkeypatch, max_bits, task_rows):
     assert label == plain_components(values, max_bits)
 
 
+def test_overfull_shards_are_split_again(spark, monkeypatch):
+    for name, value in {"SAMPLE_ROWS": 400, "SHARD_ROWS": 100, "FULL_ROWS": 2500, "TASK_ROWS": 4000}.items():
+        monkeypatch.setattr(ND, name, value)
+    prints = np.random.default_rng(2).integers(-(2**63), 2**63, 20_000)
+    table = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    cuts, reach = ND.bands(4)
+    top = {(r.band, r.shard): r["count"] for r in ND.dealt_out(table, cuts, reach).groupBy("band", "shard").count().collect()}
+    rows = ND.in_shards(table, cuts, reach)
+    assert max(top.values()) > 2500 and rows.groupBy("band", "shard").count().where("count > 2500").isEmpty()
+    assert rows.where("cell > 0").isEmpty() and rows.where("owned").count() == 3 * len(prints)
+
+
 def test_empty_table(spark):
     assert ND.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
