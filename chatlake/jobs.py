@@ -7,6 +7,8 @@ shared folder (see ``chatlake.session``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.functions import dates as DT
@@ -313,9 +315,18 @@ def message_search(spark: SparkSession, data_dir: str, term: str = "station") ->
     return T.message_search(_archive(spark, data_dir), term)
 
 
-def database_file_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every contact's conversation, straight from the bytes of database files."""
-    a = DF.read_database_files(spark.read.parquet(f"{data_dir}/database_files.parquet"))
+def database_file_extract(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Every contact's conversation, straight from the bytes of database files.
+
+    Why a file could not be read is written to the folder ``report``, one row
+    ``(archive_id, reason)`` per such file; by default to a new folder under the
+    shared one, which the log names.
+    """
+    a, unreadable = DF.read_database_files(spark.read.parquet(f"{data_dir}/database_files.parquet"))
+    report = report or run_dir(spark, "unreadable-database-files")
+    unreadable.write.parquet(report)
+    if count := spark.read.parquet(report).count():
+        logging.getLogger(__name__).warning("%d database files could not be read; see %s", count, report)
     columns = list(V.CONVERSATION_COLUMNS)
     columns.insert(columns.index("display_text"), "source")
     return V.conversation_extract(a).select(*columns)

@@ -128,8 +128,4 @@ def top_contacts(a: Archive, limit: int = 50) -> DataFrame:
 
 def contact_pick(a: Archive, term: str = "", rank: int = 1) -> DataFrame:
     """The ``rank``-th match of a search per archive (no row when out of range)."""
-    return (
-        search_contacts(a, term, 50)
-        .where(F.col("rank") == rank)
-        .select("archive_id", "handle_id", "contact_identifier", "message_count", "text_message_count", "rank")
-    )
+    return search_contacts(a, term, 50).where(F.col("rank") == rank)

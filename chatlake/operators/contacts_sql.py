@@ -49,10 +49,7 @@ SELECT archive_id, handle_id, contact_identifier, message_count, text_message_co
 FROM ({_RANKED}) WHERE rank <= 50
 """
 
-CONTACT_PICK = f"""
-SELECT archive_id, handle_id, contact_identifier, message_count, text_message_count, rank
-FROM ({_RANKED}) WHERE rank = 1
-"""
+CONTACT_PICK = f"SELECT * FROM ({SEARCH_CONTACTS}) WHERE rank = 1"
 
 CONTACT_SELECT = f"""
 SELECT l.* FROM ({Q.LINKS}) l

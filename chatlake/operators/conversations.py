@@ -17,6 +17,7 @@ from chatlake.functions.text import DEFAULT_CANDIDATES, display_text, message_ki
 from chatlake.model import CONTACT, Archive
 from chatlake.operators.links import message_contact_links, message_dedup
 from chatlake.plans.ordering import first_k_within, number_within
+from chatlake.session import stored
 
 
 #: Older databases keep some texts in a body column, which comes right after text.
@@ -146,10 +147,11 @@ def message_facts(a: Archive, contacts: DataFrame | None = None) -> DataFrame:
     """One row per contact and distinct message with what the summaries below
     count: the message's kind, service and owner flag.  Texts are recovered
     once per message and stay behind."""
-    messages = a.message
-    if contacts is not None:
-        messages = named_messages(messages, contact_messages(a, contacts))
-    return contact_messages(a, contacts, FACTS, enriched_messages(messages))
+    if contacts is None:
+        return contact_messages(a, None, FACTS, enriched_messages(a.message))
+    chosen = stored(contact_messages(a, contacts), "chosen-messages")
+    facts = enriched_messages(named_messages(a.message, chosen)).select("archive_id", "message_id", *FACTS)
+    return chosen.join(facts, ["archive_id", "message_id"])
 
 
 def named_messages(messages: DataFrame, rows: DataFrame) -> DataFrame:

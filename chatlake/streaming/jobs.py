@@ -10,6 +10,8 @@ available and stops, which is how the batch entry points drive them.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +31,9 @@ from chatlake.operators.links import existing_members
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MESSAGE_KEY = ["archive_id", "message_id"]
+CHAT_KEY, DAY_KEY = ["archive_id", "chat_id"], ["archive_id", "day"]
+#: Batches of an update log from one snapshot to the next.
+SNAPSHOT_EVERY = 16
 
 
 def message_stream(
@@ -92,17 +97,39 @@ def start_message_enrich(stream: DataFrame, out: str, checkpoint: str, tz: str =
     )
 
 
-def _append_updates(path: str):
+def _append_updates(path: str, keys: list[str]):
     """A ``foreachBatch`` writer that appends the batch's updated rows, tagged
     with the batch id.  Nothing written is ever replaced: a batch that runs
-    again after a restart appends identical rows with the same id."""
+    again after a restart appends identical rows with the same id.
+
+    Batches are kept in runs of ``SNAPSHOT_EVERY``.  The first of a run also
+    writes down the table as it was before, and then commits both to the list of
+    runs, so readers need one snapshot and one run however long the log is.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        spark, (run, place) = batch.sparkSession, divmod(batch_id, SNAPSHOT_EVERY)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{path}/updates-{run}")
+        if place:
+            return
+        snapshot = f"{path}/snapshot-{uuid.uuid4().hex}" if run else None
+        if run:
+            before = latest_rows(_update_rows(spark, path, run - 1), keys)
+            before.withColumn("batch_id", F.lit(batch_id - 1).cast("long")).write.parquet(snapshot)
+        spark.createDataFrame([(run, snapshot)], "run long, snapshot string").write.mode("append").parquet(f"{path}/runs")
 
     return write
 
 
+def _update_rows(spark: SparkSession, path: str, run: int | None = None) -> DataFrame:
+    """The snapshot before a run of batches (the last one by default) and the
+    rows of its batches."""
+    runs = spark.read.parquet(f"{path}/runs")
+    last = (runs if run is None else runs.where(F.col("run") == run)).orderBy(F.desc("run"), F.desc("snapshot")).first()
+    updates = spark.read.parquet(f"{path}/updates-{last.run}")
+    return updates if last.snapshot is None else updates.unionByName(spark.read.parquet(last.snapshot))
+
+
 def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The current table behind an update log: per key, the row of the latest batch.
 
@@ -136,7 +163,7 @@ def start_contact_stats(stream: DataFrame, a: Archive, out: str, checkpoint: str
     )
     return (
         per_chat.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(out))
+        .foreachBatch(_append_updates(out, CHAT_KEY))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -146,7 +173,7 @@ def start_contact_stats(stream: DataFrame, a: Archive, out: str, checkpoint: str
 def read_contact_stats(spark: SparkSession, a: Archive, out: str) -> DataFrame:
     """Active-contact statistics from the per-chat update log written by
     ``start_contact_stats``."""
-    per_chat = latest_rows(spark.read.parquet(out), ["archive_id", "chat_id"])
+    per_chat = latest_rows(_update_rows(spark, out), CHAT_KEY)
     per_handle = (
         existing_members(a)
         .join(per_chat, ["archive_id", "chat_id"], "inner")
@@ -179,7 +206,7 @@ def start_daily_volume(stream: DataFrame, out: str, checkpoint: str) -> Streamin
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(out))
+        .foreachBatch(_append_updates(out, DAY_KEY))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -188,7 +215,7 @@ def start_daily_volume(stream: DataFrame, out: str, checkpoint: str) -> Streamin
 
 def read_daily_volume(spark: SparkSession, out: str) -> DataFrame:
     """Messages per archive and day from the update log of ``start_daily_volume``."""
-    return latest_rows(spark.read.parquet(out), ["archive_id", "day"]).select(
+    return latest_rows(_update_rows(spark, out), DAY_KEY).select(
         "archive_id", "day", "messages", "from_me"
     )
 

@@ -125,3 +125,16 @@ def test_streaming_daily_volume_equals_batch(spark, sf001):
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.coalesce(F.col("is_from_me") != 0, F.lit(False))).alias("from_me"))
     )
     assert _bag(S.read_daily_volume(spark, out).select(*want.columns)) == _bag(want)
+
+
+def test_reading_an_update_log_does_not_grow_with_its_batches(spark, sf001, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 2)
+    a = load_archive(spark, sf001)
+    folder, _ = _split_messages(spark, sf001, parts=5)
+    out, ckpt = tempfile.mkdtemp(prefix="log-") + "/out", tempfile.mkdtemp(prefix="logck-") + "/c"
+    S.run_until_caught_up(S.start_contact_stats(S.message_stream(spark, folder, max_files_per_trigger=1), a, out, ckpt))
+    want = C.active_contacts(C.contact_stats(a))
+    assert _bag(S.read_contact_stats(spark, a, out).select(*want.columns)) == _bag(want)
+    read = {path.rsplit("/", 2)[1].split("-")[0] for path in S._update_rows(spark, out).inputFiles()}
+    assert read == {"updates", "snapshot"}
+    assert {r.batch_id for r in S._update_rows(spark, out).select("batch_id").distinct().collect()} == {3, 4}

@@ -3,8 +3,13 @@ worked by hand.  All messages are made up for the test."""
 
 from __future__ import annotations
 
+import os
 import sqlite3
+import subprocess
+import sys
+from pathlib import Path
 
+import chatlake
 from chatlake import jobs
 from chatlake.model import MESSAGE_SCHEMA, Archive
 from chatlake.operators import threads as T
@@ -82,7 +87,35 @@ def test_conversations_from_file_contents(spark, tmp_path, sf001):
     reasons = {r.archive_id: r.reason for r in read_rows(table).where("table_name = 'database_file'").collect()}
     assert [k for k, v in reasons.items() if v is None] == ["a", "b"] and len(reasons) == 5
     table.write.parquet(str(tmp_path / "t" / "database_files.parquet"))
-    rows = jobs.database_file_extract(spark, str(tmp_path / "t")).orderBy("archive_id", "seq").collect()
+    rows = jobs.database_file_extract(spark, str(tmp_path / "t"), str(tmp_path / "report")).orderBy("archive_id", "seq").collect()
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "report")).collect()} == {(k, v) for k, v in reasons.items() if v}
     assert [(r.archive_id, r.seq, r.message_id, r.extracted_text and r.extracted_text[:3], r.source) for r in rows] == [
         ("a", 1, -3, "old", "body"), ("a", 2, 0, "new", "text"), ("a", 3, 4, None, "none"), ("b", 1, 1, "xxx", "text")]
-    assert read_database_files(spark.read.parquet(f"{sf001}/database_files.parquet")).message.count() > 0
+    assert read_database_files(spark.read.parquet(f"{sf001}/database_files.parquet"))[0].message.count() > 0
+
+
+WITHOUT_LIBRARY = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+from chatlake.sources.database_files import read_rows
+files = spark.createDataFrame([("a", b"bplist")], "archive_id string, content binary")
+assert [r.reason for r in read_rows(files).collect()] == ["not a database"]
+missing = lambda batches: (b for b in batches if __import__("importlib.util").util.find_spec("chatlake") is None)
+assert spark.range(1).mapInArrow(missing, "id long").count() == 1
+"""
+
+
+def test_executors_need_no_copy_of_the_library(tmp_path):
+    library = Path(chatlake.__file__).parents[1]
+    path = os.pathsep.join(p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p and Path(p).resolve() != library)
+    run = subprocess.run([sys.executable, "-c", WITHOUT_LIBRARY, str(library)], cwd=tmp_path, env=os.environ | {"PYTHONPATH": path}, capture_output=True, text=True)
+    assert run.returncode == 0, run.stderr[-3000:]
+
+
+def test_picked_contact_is_the_searched_one(spark, sf001):
+    found = jobs.search_contacts(spark, sf001)
+    picked = jobs.contact_pick(spark, sf001, rank=2)
+    assert picked.columns == found.columns
+    assert sorted(map(tuple, picked.collect())) == sorted(map(tuple, found.where("rank = 2").collect()))
