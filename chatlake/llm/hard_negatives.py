@@ -13,10 +13,8 @@ any vector from both sides.  A search takes nodes from a queue, best bound
 first.  It leaves out nodes whose bounds miss the window or lie strictly below
 the worst score it would still return, so results are exact, ties included.
 
-Every question is put to its own shard first, where its vector lies.  What it
-finds there is the bar for all other shards: a look at their outermost boxes
-tells which of them can still improve the answer, and only those are asked.
-Questions travel in blocks to the shards; the table itself never moves again.
+Every anchor asks its own shard first, and then only those whose outermost box
+can still improve the answer.
 
 Components count as whole multiples of ``1 / scale``, rounded down, so scores
 are whole numbers, and exact below 2**53.  Rows with a NULL id, label or vector,
@@ -29,26 +27,20 @@ anchor's id answers it.  Extra columns are ignored.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.questions import put_to_shards
+from chatlake.llm.questions import best_answers, matrix
 from chatlake.session import stored
 
 #: Vectors in a shard, about, in a leaf of its tree, and branches of a node.
 SHARD_ROWS, LEAF_ROWS, BRANCHES = 16_384, 128, 8
-#: Questions that travel together, outermost boxes compared with them at a time,
-#: and questions that one task puts to a shard.
-QUESTIONS, BOXES, TASK_QUESTIONS = 1_024, 256, 65_536
 #: Coordinates that shards are tiled by.
 TILED = 2
 
-FIELDS = [("key", "i8"), ("id", "i8"), ("label", "i8"), ("home", "i8"), ("low", "f8"), ("high", "f8"), ("bar", "f8")]
-
 
 def kinds(dimension: int) -> tuple[np.dtype, np.dtype, np.dtype]:
     """How points, boxes and questions lie in memory."""
@@ -56,7 +48,7 @@ def kinds(dimension: int) -> tuple[np.dtype, np.dtype, np.dtype]:
     return (
         np.dtype([("id", "i8"), ("label", "i8"), ("vector", *one)]),
         np.dtype([("least", *one), ("most", *one), ("rows", "i8", (2,)), ("below", "i8", (2,))]),
-        np.dtype([*FIELDS, ("vector", *one)]),
+        np.dtype([(n, "i8") for n in ("key", "id", "label", "home")] + [(n, "f8") for n in ("low", "high", "bar")] + [("vector", *one)]),
     )
 
 
@@ -121,68 +113,28 @@ def tiled(given: DataFrame) -> DataFrame:
 
 def planted(rows: DataFrame, dimension: int, scale: float) -> DataFrame:
     """One row per shard: ``shard``, ``held`` (the root, the other nodes and the
-    points) and ``box`` (the root)."""
+    points) and ``outline`` (the root)."""
     point, node, _ = kinds(dimension)
 
     def pack(key: tuple, part: pa.Table) -> pa.Table:
         points = np.empty(len(part), point)
         points["id"], points["label"] = part.column("id").to_numpy(), part.column("label").to_numpy()
-        points["vector"] = whole(part.column("vector"), dimension, scale)
+        points["vector"] = np.floor(matrix(part.column("vector"), dimension) * scale)
         points, nodes = packed(points, node)
         found = [[key[0].as_py()], [nodes.tobytes() + points.tobytes()], [nodes[:1].tobytes()]]
-        return pa.table([pa.array(c, k) for c, k in zip(found, [pa.int64(), pa.binary(), pa.binary()])], names=["shard", "held", "box"])
-
-    return rows.select("shard", "id", "label", "vector").groupBy("shard").applyInArrow(pack, "shard long, held binary, box binary")
-
-
-def whole(column: pa.ChunkedArray, dimension: int, scale: float) -> np.ndarray:
-    numbers = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.empty(0)])
-    return np.floor(numbers.reshape(-1, dimension) * scale)
-
-
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    return (tuple(x.as_py() for x in row) for batch in batches for row in zip(*batch.columns))
+        return pa.table([pa.array(c, k) for c, k in zip(found, [pa.int64(), pa.binary(), pa.binary()])], names=["shard", "held", "outline"])
 
-
-def in_bundles(asked: DataFrame, dimension: int, scale: float) -> DataFrame:
-    """``(questions)``: blocks of the rows of ``asked``, near ones together."""
-    question = kinds(dimension)[2]
-
-    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.empty(len(batch), question)
-            for i, (name, _) in enumerate(FIELDS):
-                found[name] = batch.column(i).to_numpy()
-            found["vector"] = whole(pa.chunked_array([batch.column(len(FIELDS))]), dimension, scale)
-            parts = [found[s : s + QUESTIONS].tobytes() for s in range(0, len(found), QUESTIONS)]
-            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], names=["questions"])
-
-    ordered = asked.select(*(name for name, _ in FIELDS), "vector").repartitionByRange("home", "key").sortWithinPartitions("home", "key")
-    return ordered.mapInArrow(bundle, "questions binary")
+    return rows.select("shard", "id", "label", "vector").groupBy("shard").applyInArrow(pack, "shard long, held binary, outline binary")
 
 
 def best(trees: DataFrame, asked: DataFrame, dimension: int, scale: float, k: int, same: bool) -> DataFrame:
     """``(key, id, score, rank)``: for each row of ``asked`` the k best points
     with a score from ``low`` to ``high``, of its own label or of others."""
     point, node, question = kinds(dimension)
-    sent = "shard long, questions binary"
 
-    def rows_for(shards: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-        columns = [pa.array([s for s, _ in shards], pa.int64()), pa.array([q.tobytes() for _, q in shards], pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, names=["shard", "questions"])
-
-    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (raw,) in rows_of(batches):
-            given = np.frombuffer(raw, question)
-            yield rows_for([(int(s), given[given["home"] == s]) for s in np.unique(given["home"])])
-
-    def send_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for raw, shards, boxes in rows_of(batches):
-            given = np.frombuffer(raw, question)
-            least, most = reach(given["vector"], np.frombuffer(b"".join(boxes), node))
-            useful = (most >= np.maximum(given["bar"], given["low"])[:, None]) & (least <= given["high"][:, None])
-            useful &= given["home"][:, None] != np.array(shards)[None, :]
-            yield rows_for([(s, given[useful[:, i]]) for i, s in enumerate(shards) if useful[:, i].any()])
+    def useful(given: np.ndarray, boxes: list[bytes]) -> np.ndarray:
+        least, most = reach(given["vector"], np.frombuffer(b"".join(boxes), node))
+        return (most >= np.maximum(given["bar"], given["low"])[:, None]) & (least <= given["high"][:, None])
 
     def opened(held: bytes) -> tuple:
         # The root's rows are all points.
@@ -191,25 +143,11 @@ def best(trees: DataFrame, asked: DataFrame, dimension: int, scale: float, k: in
         nodes = np.frombuffer(held, node, (len(held) - points.nbytes) // node.itemsize)
         return points, np.ascontiguousarray(points["vector"]), nodes
 
-    def answer(tree: tuple, questions: bytes) -> pa.RecordBatch:
-        given, (points, vectors, nodes) = np.frombuffer(questions, question), tree
-        bounds = reach(given["vector"], nodes)
-        found = [answers(q, points, vectors, nodes, low, high, k, same) for q, low, high in zip(given, *bounds)]
-        keys = np.repeat(given["key"], [len(ids) for ids, _ in found])
-        ids, scores = (np.concatenate([f[i] for f in found]) for i in range(2))
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, ids, scores.astype(np.int64))], names=["key", "id", "score"])
-
-    parts = max(1, -(-asked.count() // TASK_QUESTIONS))
-    put = lambda questions: put_to_shards(questions, trees, parts, opened, answer, "key long, id long, score long")
-    asked = asked.withColumn("bar", F.lit(float("-inf")))
-    near = stored(put(in_bundles(asked, dimension, scale).mapInArrow(send_home, sent)), "answers-at-home")
-    bars = near.groupBy("key").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).cast("double").alias("found"))
-    raised = asked.join(bars, "key", "left").withColumn("bar", F.coalesce("found", "bar"))
-    numbered = trees.select("shard", "box").groupBy(F.pmod("shard", F.ceil(F.lit(trees.count()) / BOXES))).agg(F.collect_list(F.struct("shard", "box")).alias("b"))
-    outermost = numbered.select("b.shard", "b.box")
-    far = put(in_bundles(raised, dimension, scale).crossJoin(outermost).mapInArrow(send_on, sent))
-    order = Window.partitionBy("key").orderBy(F.desc("score"), "id")
-    return near.unionByName(far).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    def answer(tree: tuple, given: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [answers(q, *tree, low, high, k, same) for q, low, high in zip(given, *reach(given["vector"], tree[2]))]
+
+    whole = lambda vectors: np.floor(vectors * scale)
+    return best_answers(asked, trees, k, question, opened, answer, useful, whole, "long")
 
 
 def hard_negatives(

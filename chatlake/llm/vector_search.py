@@ -8,9 +8,11 @@ query can be estimated without bias, and the error of the estimate is bounded
 dimension.  Only vectors whose upper bound reaches the query's k-th best exact
 score so far are reranked with the original numbers, in double precision.
 
-Queries and vectors are cut into blocks.  A task holds a few blocks of either
-and keeps k results per query, so memory does not grow with the table and what
-leaves a task does not grow with the rows it has seen.
+Vectors whose codes begin alike lie on the same side of the same planes and form
+a cell; the more vectors, the more bits name a cell.  A cell knows its centre and
+how far its vectors are from it, which bounds any query's inner products there.
+A query searches its own cell first, and then only those whose bound reaches the
+k-th score it has found.
 
 Vectors that are NULL, all zero, of another length than most, or that hold
 NULL or non-finite components take no part, neither as query nor as candidate.
@@ -20,17 +22,17 @@ but one query, with the least of their vectors.  Extra columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.llm.questions import best_answers, matrix
 from chatlake.session import stored
 
-#: Vectors in a block of the index, and in a block of queries.
-INDEX_BLOCK, QUERY_BLOCK = 4_096, 1_024
+#: Vectors in a cell, about, and queries that search it at a time.
+CELL_ROWS, QUERIES = 8_192, 256
 #: Vector pairs reranked at a time.
 RERANK_PAIRS = 65_536
 
@@ -84,52 +86,80 @@ def keep_best(i: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int):
     return i[keep], ids[keep], scores[keep]
 
 
-def search_block(queries, query_ids, vectors, ids, code, turn, best, k: int, confidence: float):
-    """``best`` (query number, id, score) updated with one block of vectors."""
-    guess, error = estimates(queries, turn, *code, confidence)
-    own = query_ids[:, None] == ids[None, :]
+def search_cell(given: np.ndarray, held: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, confidence: float):
+    """Query numbers, ids and scores of the k best vectors of a cell for each of
+    ``given``, as far as they reach its bar."""
+    queries, ids = given["vector"], held["id"]
+    guess, error = estimates(queries, turn, held["code"], held["length"], held["alignment"], confidence)
+    own = given["key"][:, None] == ids[None, :]
     guess[own] = -np.inf
     n, top = len(queries), min(k, len(ids))
-    # The likeliest k set each query's bar; bounds then decide about the rest.
+    # The likeliest k raise each query's bar; bounds then decide about the rest.
     likely = np.argpartition(-guess, top - 1, axis=1)[:, :top]
     i, j = np.repeat(np.arange(n), top), likely.ravel()
     i, j = i[~own[i, j]], j[~own[i, j]]
-    seen = keep_best(
-        np.concatenate([best[0], i]),
-        np.concatenate([best[1], ids[j]]),
-        np.concatenate([best[2], exact(queries, vectors, i, j)]),
-        k,
-    )
-    bar = np.full(n, -np.inf)
-    full = np.bincount(seen[0], minlength=n) >= k
-    bar[full] = np.minimum.reduceat(seen[2], np.searchsorted(seen[0], np.flatnonzero(full))) if full.any() else bar[full]
+    seen = keep_best(i, ids[j], exact(queries, vectors, i, j), k)
+    bar, full = given["bar"].copy(), np.flatnonzero(np.bincount(seen[0], minlength=n) >= k)
+    if len(full):
+        worst = seen[2][np.searchsorted(seen[0], full, side="right") - 1]
+        bar[full] = np.maximum(bar[full], worst)
     maybe = (guess + error >= bar[:, None]) & ~own
     maybe[i, j] = False
     i, j = np.nonzero(maybe)
-    scores = exact(queries, vectors, i, j)
-    worth = scores >= bar[i]
-    return keep_best(
-        np.concatenate([seen[0], i[worth]]),
-        np.concatenate([seen[1], ids[j[worth]]]),
-        np.concatenate([seen[2], scores[worth]]),
-        k,
+    found = (np.concatenate(x) for x in zip(seen, (i, ids[j], exact(queries, vectors, i, j))))
+    i, ids, scores = keep_best(*found, k)
+    worth = scores >= given["bar"][i]
+    return i[worth], ids[worth], scores[worth]
+
+
+def in_cells(given: DataFrame, turn: np.ndarray) -> DataFrame:
+    """``given`` with the ``cell`` of each vector: the leading bits of its code,
+    and a part by id where equal or near vectors overfill a cell."""
+    bits = min(len(turn), 62, max(0, int(np.ceil(np.log2(max(1, given.count()) / CELL_ROWS)))))
+
+    @F.pandas_udf("long")
+    def leading(vectors: pd.Series) -> pd.Series:
+        turned = np.stack(vectors.to_numpy()) @ turn[:, :bits] > 0
+        return pd.Series(turned @ (1 << np.arange(bits)))
+
+    placed = stored(given.withColumn("code", leading("vector") if bits else F.lit(0).cast("long")), "coded-vectors")
+    sizes = stored(placed.groupBy("code").agg(F.ceil(F.count(F.lit(1)) / (2 * CELL_ROWS)).alias("parts")), "cell-sizes")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    return placed.join(sizes, "code").select("id", "vector", "asks", F.xxhash64("code", part).alias("cell"))
+
+
+def kinds(dimension: int) -> tuple[np.dtype, np.dtype]:
+    """How the vectors of a cell and queries lie in memory."""
+    one, code = ("f8", (dimension,)), ("u1", ((dimension + 7) // 8,))
+    return (
+        np.dtype([("id", "i8"), ("length", "f8"), ("alignment", "f8"), ("code", *code), ("vector", *one)]),
+        np.dtype([("key", "i8"), ("home", "i8"), ("bar", "f8"), ("vector", *one)]),
     )
 
 
-def blocks(vectors: DataFrame, rows: int, turn: np.ndarray | None) -> DataFrame:
-    """``(ids, vectors, ...)`` with up to ``rows`` vectors in each row, as bytes;
-    with their codes if ``turn`` is given."""
+def indexed(placed: DataFrame, turn: np.ndarray) -> DataFrame:
+    """One row per cell: ``shard``, ``held`` (ids, codes, vectors) and ``outline``
+    (its centre and radius)."""
+    kind = kinds(len(turn))[0]
+
+    def pack(key: tuple, part: pa.Table) -> pa.Table:
+        held = np.empty(len(part), kind)
+        held["id"], held["vector"] = part.column("id").to_numpy(), matrix(part.column("vector"), len(turn))
+        held["code"], held["length"], held["alignment"] = encode(held["vector"], turn)
+        centre = held["vector"].mean(axis=0)
+        outline = np.append(centre, np.linalg.norm(held["vector"] - centre, axis=1).max())
+        found = ([key[0].as_py()], [held.tobytes()], [outline.tobytes()])
+        return pa.table([pa.array(c, k) for c, k in zip(found, (pa.int64(), pa.binary(), pa.binary()))], names=["shard", "held", "outline"])
+
+    return placed.select("cell", "id", "vector").groupBy("cell").applyInArrow(pack, "shard long, held binary, outline binary")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(s, rows) for s in range(0, len(batch), rows)):
-                numbers = part.column(1).flatten().to_numpy(zero_copy_only=False)
-                table = np.ascontiguousarray(numbers, np.float64).reshape(len(part), -1)
-                found = [part.column(0).to_numpy(), table, *(encode(table, turn) if turn is not None else ())]
-                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in found], names=names)
 
-    names = ["ids", "vectors"] + (["codes", "lengths", "alignment"] if turn is not None else [])
-    return vectors.mapInArrow(pack, ", ".join(f"{n} binary" for n in names))
+def promising(given: np.ndarray, outlines: list[bytes]) -> np.ndarray:
+    """Which cells (columns) may hold a vector that reaches a query's bar."""
+    shapes = np.frombuffer(b"".join(outlines)).reshape(len(outlines), -1)
+    centres, radii = shapes[:, :-1], shapes[:, -1]
+    room = radii + 1e-9 * (radii + np.linalg.norm(centres, axis=1))  # for rounding
+    return given["vector"] @ centres.T + np.linalg.norm(given["vector"], axis=1)[:, None] * room >= given["bar"][:, None]
 
 
 def nearest(
@@ -149,30 +179,23 @@ def nearest(
     dimension = given.select(F.mode(F.size("vector"), True)).first()[0] or 1
     given = given.where(F.size("vector") == dimension)
     turn = rotation(dimension, seed)
-    index = stored(blocks(given.select("id", "vector"), INDEX_BLOCK, turn), "vector-index")
-    asking_rows = given.where("asks").groupBy("id").agg(F.min("vector").alias("vector"))
-    asked = stored(blocks(asking_rows, QUERY_BLOCK, None), "vector-queries")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[bytes, tuple] = {}
-        for batch in batches:
-            for row in range(len(batch)):
-                asking, mine, ids, table, codes, lengths, alignment = (c[row].as_py() for c in batch.columns)
-                of = lambda raw, kind=np.float64, width=None: np.frombuffer(raw, kind).reshape(*([-1, width] if width else [-1]))
-                none = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-                best[asking] = search_block(
-                    of(mine, width=dimension), of(asking, np.int64), of(table, width=dimension), of(ids, np.int64),
-                    (of(codes, np.uint8, (dimension + 7) // 8), of(lengths), of(alignment)),
-                    turn, best.get(asking, none), k, confidence,
-                )
-        for asking, (i, ids, scores) in best.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.frombuffer(asking, np.int64)[i]), pa.array(ids), pa.array(scores)],
-                names=["query_id", "vec_id", "score"],
-            )
-
-    pairs = asked.select(F.col("ids").alias("asking"), F.col("vectors").alias("mine")).crossJoin(index)
-    found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    placed = stored(in_cells(given, turn), "vectors-in-cells")
+    cells = stored(indexed(placed, turn), "vector-index")
+    one = F.min(F.struct("vector", "cell")).alias("one")
+    asked = stored(placed.where("asks").groupBy("id").agg(one).select(F.col("id").alias("key"), "one.vector", F.col("one.cell").alias("home")), "queries")
+    kind, query = kinds(dimension)
+
+    def opened(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+        held = np.frombuffer(raw, kind)
+        return held, np.ascontiguousarray(held["vector"])
+
+    def answer(cell: tuple[np.ndarray, np.ndarray], given: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        found = []
+        for part in (given[s : s + QUERIES] for s in range(0, len(given), QUERIES)):
+            i, ids, scores = search_cell(part, *cell, turn, k, confidence)
+            cuts = np.searchsorted(i, np.arange(1, len(part)))
+            found += zip(np.split(ids, cuts), np.split(scores, cuts))
+        return found
+
+    found = best_answers(asked, cells, k, query, opened, answer, promising)
+    return found.select(F.col("key").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")

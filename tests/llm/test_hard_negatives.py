@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatlake.llm import hard_negatives as H
+from chatlake.llm import questions as Q
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -42,8 +43,10 @@ def rows():
 
 @pytest.mark.parametrize("shard, leaf", [(16_384, 128), (100, 8)])
 def test_equals_comparison_with_every_row(spark, monkeypatch, rows, shard, leaf):
-    for name, value in {"SHARD_ROWS": shard, "LEAF_ROWS": leaf, "BRANCHES": 3, "QUESTIONS": 16, "BOXES": 4}.items():
+    for name, value in {"SHARD_ROWS": shard, "LEAF_ROWS": leaf, "BRANCHES": 3}.items():
         monkeypatch.setattr(H, name, value)
+    for name, value in {"QUESTIONS": 16, "OUTLINES": 4, "TASK_QUESTIONS": 50}.items():
+        monkeypatch.setattr(Q, name, value)
     table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS shard", "1 AS score")
     found = H.hard_negatives(table.repartition(4), F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, found.collect())) == plain_negatives(rows, lambda i: i % 10 == 0)

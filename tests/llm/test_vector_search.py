@@ -6,13 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chatlake.llm import questions as Q
 from chatlake.llm import vector_search as VS
 
 
 @pytest.mark.parametrize("dimension", [3, 64])
 def test_recall_ties_and_unusable_vectors(spark, monkeypatch, dimension):
-    monkeypatch.setattr(VS, "INDEX_BLOCK", 300)
-    monkeypatch.setattr(VS, "QUERY_BLOCK", 17)
+    monkeypatch.setattr(VS, "CELL_ROWS", 200)
+    monkeypatch.setattr(VS, "QUERIES", 7)
+    monkeypatch.setattr(Q, "QUESTIONS", 17)
     rng = np.random.default_rng(2)
     table = rng.standard_normal((1500, dimension)).astype(np.float32)
     table[100:160] = table[40]  # copies: equal scores
@@ -47,3 +49,16 @@ def test_repeated_rows_are_one_query(spark):
     given = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = VS.nearest(given, F.col("vec_id") % 20 == 0).orderBy("rank").collect()
     assert [(r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 3.0), (2, 1, 3.0), (3, 2, 2.0), (4, 3, -1e30)]
+
+
+def test_only_cells_out_of_reach_are_skipped():
+    rng = np.random.default_rng(4)
+    cells = [c + 0.2 * rng.standard_normal((100, 8)) for c in 2 * rng.standard_normal((30, 8))]
+    centres = [v.mean(axis=0) for v in cells]
+    outlines = [np.append(c, np.linalg.norm(v - c, axis=1).max()).tobytes() for c, v in zip(centres, cells)]
+    given = np.zeros(50, VS.kinds(8)[1])
+    given["vector"] = np.concatenate(cells)[::60]
+    best = np.stack([(given["vector"] @ v.T).max(axis=1) for v in cells], axis=1)
+    given["bar"] = np.sort(given["vector"] @ np.concatenate(cells).T, axis=1)[:, -20]
+    worth = VS.promising(given, outlines)
+    assert worth[best >= given["bar"][:, None]].all() and worth.mean() < 0.5
