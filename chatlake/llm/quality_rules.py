@@ -76,15 +76,16 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     counted = let(words_of(text), lambda w: F.struct(F.size(w).alias("n"), repeated_window_words(w).alias("repeats")))
+    spare = max(docs.columns, key=len) + "_"  # no column has this name
     found = {
         "word_chars": F.length(F.translate(text, SPACES, "")),
         "n_symbols": F.length(text) - F.length(F.translate(text, SYMBOLS, "")),
         "n_dup_lines": repeated_lines(text),
-        "n_words": F.col("counted")["n"],
-        "n_repeat_words": F.col("counted")["repeats"],
+        "n_words": F.col(spare)["n"],
+        "n_repeat_words": F.col(spare)["repeats"],
     }
     columns = {name: value.cast("long") for name, value in found.items()}
-    return docs.withColumn("counted", counted).withColumns(columns).drop("counted")
+    return docs.withColumn(spare, counted).withColumns(columns).drop(spare)
 
 
 def base_failed() -> Column:

@@ -65,3 +65,8 @@ def test_prose_in_any_script_passes(spark, words):
     measured = Q.measures(spark.createDataFrame([(1, text)], "doc_id long, text string"))
     verdicts = measured.select(*(rejects.alias(name) for name, rejects in Q.default_rules().items())).first().asDict()
     assert not any(verdicts.values()), verdicts
+
+
+def test_columns_of_the_input_stay(spark):
+    docs = spark.createDataFrame([(1, "two words", 5)], "doc_id long, text string, counted int")
+    assert Q.measures(docs).select("counted", "n_words").collect() == [(5, 2)]
