@@ -104,6 +104,10 @@ MESSAGE_SCHEMA = _schema(
     ("message_summary_info", BinaryType()),
 )
 
+#: A further message column, where older databases keep some texts.  Archives
+#: read from database files and from the store have it.
+BODY = StructField("body", StringType(), True)
+
 # The five tables of one message database, in load order.
 ARCHIVE_TABLES = ("handle", "chat", "chat_handle_join", "chat_message_join", "message")
 

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from chatlake.model import ARCHIVE_TABLES, TABLE_KEYS, TABLE_SCHEMAS, Archive
+from chatlake.model import ARCHIVE_TABLES, BODY, TABLE_KEYS, TABLE_SCHEMAS, Archive
 from chatlake.session import stored
 from chatlake.sources.catalog import ascii_lower, ok_archives
 
 # Message columns that an archive may or may not declare, by declared name.
 DECLARED_NAMES = {
     "text": "text",
+    "body": "body",
     "attributed_body": "attributedBody",
     "payload_data": "payload_data",
     "date_ns": "date",
@@ -73,7 +74,7 @@ def conform_messages(messages: DataFrame, message_columns: DataFrame) -> DataFra
     flags = declared_flags(message_columns)
     joined = messages.join(flags, "archive_id", "left")
     cols = []
-    for field in TABLE_SCHEMAS["message"].fields:
+    for field in _stored_fields("message", messages):
         c = field.name
         if c in DECLARED_NAMES:
             cols.append(F.when(F.coalesce(F.col(f"__has_{c}"), F.lit(False)), F.col(c)).cast(field.dataType).alias(c))
@@ -82,6 +83,12 @@ def conform_messages(messages: DataFrame, message_columns: DataFrame) -> DataFra
     return joined.select(*cols)
 
 
+def _stored_fields(table: str, df: DataFrame) -> list[StructField]:
+    """The columns of ``df`` that the store keeps: those of ``table``, and the
+    messages' ``body`` if the source has it."""
+    return [*TABLE_SCHEMAS[table].fields, *([BODY] if table == "message" and "body" in df.columns else [])]
+
+
 def readable_tables(a: Archive, archives: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five tables restricted to readable archives (or to ``archives``),
     in their fixed schemas, with rows missing a key dropped."""
@@ -91,7 +98,7 @@ def readable_tables(a: Archive, archives: DataFrame | None = None) -> dict[str,
         df = getattr(a, name)
         if name == "message":
             df = conform_messages(df, a.message_columns)
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name].fields])
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in _stored_fields(name, df)])
         keys = TABLE_KEYS[name]
         df = df.where(_all_not_null(keys))
         out[name] = df.join(chosen, "archive_id", "left_semi")
@@ -152,7 +159,8 @@ def read_commit_log(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    """The stored tables: for each archive, the rows of its current run only."""
+    """The stored tables: for each archive, the rows of its current run only.
+    Messages have a ``body``, NULL where the source had none."""
     current = read_commit_log(spark, store)
     # The current runs are few (one per load still owning an archive), so they
     # become a literal partition filter: folders of superseded runs are pruned
@@ -160,7 +168,7 @@ def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     runs = [r.run for r in current.select("run").distinct().collect()]
     out = {}
     for name in ARCHIVE_TABLES:
-        schema = TABLE_SCHEMAS[name]
+        schema = StructType([*TABLE_SCHEMAS[name].fields, *([BODY] if name == "message" else [])])
         with_run = StructType(list(schema.fields) + [StructField("run", StringType(), True)])
         try:
             df = spark.read.schema(with_run).parquet(f"{store}/{name}")

@@ -12,7 +12,7 @@ from chatlake import jobs
 from chatlake.model import load_archive
 from chatlake.sources import ingest as IN
 from chatlake.sources.catalog import ok_archives
-from chatlake.sources.sqlite import read_sqlite_table
+from chatlake.sources.sqlite import check_files, files_at, read_table
 
 
 def counts(spark, store):
@@ -51,12 +51,17 @@ def test_any_row_id_is_read_and_locks_are_errors(spark, tmp_path):
     conn.execute("CREATE TABLE message (text TEXT)")
     ids = [-7, -1, 0, 1, 5, 6]
     conn.executemany("INSERT INTO message (rowid, text) VALUES (?, 'x')", [(i,) for i in ids])
-    for splits in (1, 2, 5):
-        rows = read_sqlite_table(spark, "message", [path], ["a"], splits_per_file=splits).collect()
+    conn.executemany("INSERT INTO message (rowid, text) VALUES (?, 'x')", [(-(2**63),), (2**63 - 1,)])
+    ids = [-(2**63), *ids, 2**63 - 1]
+    checked = check_files(files_at(spark, [path], ["a"]))
+    for splits in (None, 1, 2, 5):
+        rows = read_table(checked, "message", splits).collect()
         assert sorted(r.message_id for r in rows) == ids
     conn.execute("BEGIN EXCLUSIVE")
     with pytest.raises(Exception, match="locked"):
-        read_sqlite_table(spark, "message", [path], ["a"]).collect()
+        check_files(files_at(spark, [path], ["a"]))
+    with pytest.raises(Exception, match="locked"):
+        read_table(checked, "message").collect()
     conn.close()
 
 
