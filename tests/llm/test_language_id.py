@@ -24,6 +24,22 @@ def test_gradients_match_finite_differences():
             weight[at] = before
 
 
+def test_chances_equal_a_plain_convolution():
+    rng = np.random.default_rng(1)
+    network = L.Network(["a", "b", "c"])
+    windows = rng.integers(0, 256, (4, 30)).astype(np.uint8)
+    vectors, filters, out = (network.weights[k].astype(float) for k in ("bytes", "filters", "out"))
+    for window, found in zip(windows, network.log_chances(windows, network.pair_tables())):
+        pooled = []
+        for number in range(filters.shape[1]):
+            width = L.WIDTHS[number // L.FILTERS]
+            kernel = filters[:, number].reshape(L.SPAN, L.BYTE_SIZE)[:width]
+            places = range(len(window) - L.SPAN + 1)
+            pooled.append(max(0, *(sum(vectors[window[p + k]] @ kernel[k] for k in range(width)) for p in places)))
+        chances = np.exp([*pooled, 1] @ out)
+        assert np.allclose(np.exp(found), chances / chances.sum(), atol=1e-4)
+
+
 def test_held_out_accuracy_and_odd_rows(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("score", F.lit("clash"))
     network = L.fit(docs, F.col("doc_id") % 4 != 0)

@@ -29,6 +29,36 @@ def test_any_lengths_are_packed_without_gaps(lengths):
     assert len(held) <= len(P.best_fit(np.array(lengths, np.int64), 50))
 
 
+def fewest(lengths, room):
+    """The least number of sequences, by trying every place for every piece."""
+    best = len(lengths)
+
+    def place(rest, fills):
+        nonlocal best
+        if len(fills) >= best:
+            return
+        if not rest:
+            best = len(fills)
+            return
+        for i in {fill: i for i, fill in enumerate(fills)}.values():
+            if fills[i] + rest[0] <= room:
+                place(rest[1:], [*fills[:i], fills[i] + rest[0], *fills[i + 1 :]])
+        place(rest[1:], [*fills, rest[0]])
+
+    place(sorted(lengths, reverse=True), [])
+    return best
+
+
+def test_few_pieces_are_packed_as_well_as_can_be():
+    rng = np.random.default_rng(3)
+    spare = []
+    for _ in range(300):
+        lengths = rng.integers(5, 60, rng.integers(1, 10))
+        spare.append(len(set(P.pack(lengths.astype(np.int64), 100)[0])) - fewest(lengths.tolist(), 100))
+    # The search is a heuristic: now and then it needs one sequence more.
+    assert min(spare) == 0 and max(spare) <= 1 and sum(spare) < 0.05 * len(spare)
+
+
 def test_search_empties_sequences():
     lengths = np.random.default_rng(0).integers(600, 1100, 4000)
     assert len(set(P.pack(lengths, 2048)[0])) < len(P.best_fit(lengths, 2048))

@@ -70,3 +70,11 @@ def test_prose_in_any_script_passes(spark, words):
 def test_columns_of_the_input_stay(spark):
     docs = spark.createDataFrame([(1, "two words", 5)], "doc_id long, text string, counted int")
     assert Q.measures(docs).select("counted", "n_words").collect() == [(5, 2)]
+
+
+def test_cheap_and_selective_rules_go_first(spark):
+    sample = spark.range(2000)
+    slow = F.aggregate(F.sequence(F.col("id") * 0, F.lit(5000)), F.lit(0).cast("long"), lambda total, n: total + n) > 0
+    rules = {"never": F.col("id") < 0, "rare": F.col("id") == 7, "slow": slow, "cheap": F.col("id") >= 0}
+    order = Q.order_rules(sample, rules)
+    assert order[0] == "cheap" and order[-1] == "never"
