@@ -4,15 +4,18 @@ Messages are read as a file stream of Parquet (``message_stream``); static
 tables (contacts, chats, links) are read as batch DataFrames.  Every job keeps
 its progress in a checkpoint folder, so a stopped job restarts where it left
 off.  Sinks only ever add files: the exactly-once file sink, or
-``foreachBatch`` update logs whose readers take each key's latest row.  ``run_until_caught_up`` processes whatever is
-available and stops, which is how the batch entry points drive them.
+``foreachBatch`` update logs whose readers take each key's latest row or add up
+its rows.  ``run_until_caught_up`` processes whatever is available and stops,
+which is how the batch entry points drive them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,12 +31,15 @@ from chatlake.model import CONTACT, MESSAGE_SCHEMA, Archive
 from chatlake.operators.contacts import HANDLE_COLUMNS
 from chatlake.operators.conversations import add_enrichment
 from chatlake.operators.links import existing_members
+from chatlake.session import run_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 MESSAGE_KEY = ["archive_id", "message_id"]
 CHAT_KEY, DAY_KEY = ["archive_id", "chat_id"], ["archive_id", "day"]
 #: Batches of an update log from one snapshot to the next.
 SNAPSHOT_EVERY = 16
+#: Folders that a stream's static links are dealt to, by archive.
+LINK_FOLDERS = 1_024
 
 
 def message_stream(
@@ -97,9 +103,9 @@ def start_message_enrich(stream: DataFrame, out: str, checkpoint: str, tz: str =
     )
 
 
-def _append_updates(path: str, keys: list[str]):
-    """A ``foreachBatch`` writer that appends the batch's updated rows, tagged
-    with the batch id.  Nothing written is ever replaced: a batch that runs
+def _append_updates(path: str, current: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` writer that appends the batch's rows, tagged with the
+    batch id; ``current`` makes the table out of such rows.  Nothing written is ever replaced: a batch that runs
     again after a restart appends identical rows with the same id.
 
     Batches are kept in runs of ``SNAPSHOT_EVERY``.  The first of a run also
@@ -114,7 +120,7 @@ def _append_updates(path: str, keys: list[str]):
             return
         snapshot = f"{path}/snapshot-{uuid.uuid4().hex}" if run else None
         if run:
-            before = latest_rows(_update_rows(spark, path, run - 1), keys)
+            before = current(_update_rows(spark, path, run - 1))
             before.withColumn("batch_id", F.lit(batch_id - 1).cast("long")).write.parquet(snapshot)
         spark.createDataFrame([(run, snapshot)], "run long, snapshot string").write.mode("append").parquet(f"{path}/runs")
 
@@ -138,32 +144,62 @@ def latest_rows(updates: DataFrame, keys: list[str]) -> DataFrame:
     return updates.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", "batch_id")
 
 
+def _folder_of(archive_id: str) -> Column:
+    return F.pmod(F.xxhash64(archive_id), F.lit(LINK_FOLDERS)).cast("int")
+
+
+def store_links(a: Archive) -> DataFrame:
+    """Which chat holds which message, stored in folders by archive and sorted
+    by message, so that ``links_near`` reads few of them."""
+    spark, order = a.chat_message_join.sparkSession, ["folder", *MESSAGE_KEY]
+    links = a.chat_message_join.select(*MESSAGE_KEY, "chat_id", _folder_of("archive_id").alias("folder"))
+    path = run_dir(spark, "stream-links")
+    links.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("folder").parquet(path)
+    return spark.read.schema(links.schema).parquet(path)
+
+
+def links_near(links: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored links from the folders and the range of ids that the batch's
+    messages lie in.  At most ``LINK_FOLDERS`` numbers pass through the driver."""
+    held = batch.agg(
+        F.collect_set(_folder_of("archive_id")).alias("folders"), F.min("message_id").alias("first"), F.max("message_id").alias("last")
+    ).first()
+    return links.where(F.col("folder").isin(held.folders) & F.col("message_id").between(held.first, held.last)).drop("folder")
+
+
+def summed_links(updates: DataFrame) -> DataFrame:
+    """Statistics per chat from those of single batches.  A batch that ran again
+    left its rows twice, and one of them counts."""
+    return (
+        updates.dropDuplicates([*CHAT_KEY, "batch_id"])
+        .groupBy(*CHAT_KEY)
+        .agg(F.sum("links").alias("links"), F.sum("text_links").alias("text_links"), F.max("last_date").alias("last_date"))
+    )
+
+
 def start_contact_stats(stream: DataFrame, a: Archive, out: str, checkpoint: str) -> StreamingQuery:
     """Keep per-chat link statistics current as messages arrive.
 
-    The stream is joined to the static chat contents and aggregated per chat
-    (links, links with raw text, latest raw date); each batch appends the chats
-    it changed to an update log at ``out``.  ``read_contact_stats`` turns the
-    log into active-contact statistics by joining the small per-chat table to
-    memberships, so a group chat's messages are counted once per member without
-    fanning the stream out to members.
+    Each batch is joined to the static chat contents of its own archives and
+    aggregated per chat (links, links with raw text, latest raw date), and the
+    result appended to an update log at ``out``; no state is kept beside it.
+    ``read_contact_stats`` turns the log into active-contact statistics by
+    joining the small per-chat table to memberships, so a group chat's messages
+    are counted once per member without fanning the stream out to members.
     """
-    flags = stream.select(
-        "archive_id", "message_id", is_nonempty("text").cast("long").alias("has_text"), "date_ns"
-    )
-    contents = a.chat_message_join.select("archive_id", "chat_id", "message_id")
-    per_chat = (
-        flags.join(contents, MESSAGE_KEY, "inner")
-        .groupBy("archive_id", "chat_id")
-        .agg(
-            F.count(F.lit(1)).alias("links"),
-            F.sum("has_text").alias("text_links"),
-            F.max("date_ns").alias("last_date"),
+    links, append = store_links(a), _append_updates(out, summed_links)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        per_chat = (
+            batch.join(links_near(links, batch), MESSAGE_KEY)
+            .groupBy(*CHAT_KEY)
+            .agg(F.count(F.lit(1)).alias("links"), F.sum("has_text").alias("text_links"), F.max("date_ns").alias("last_date"))
         )
-    )
+        append(per_chat, batch_id)
+
     return (
-        per_chat.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(out, CHAT_KEY))
+        stream.select(*MESSAGE_KEY, is_nonempty("text").cast("long").alias("has_text"), "date_ns")
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -173,7 +209,7 @@ def start_contact_stats(stream: DataFrame, a: Archive, out: str, checkpoint: str
 def read_contact_stats(spark: SparkSession, a: Archive, out: str) -> DataFrame:
     """Active-contact statistics from the per-chat update log written by
     ``start_contact_stats``."""
-    per_chat = latest_rows(_update_rows(spark, out), CHAT_KEY)
+    per_chat = summed_links(_update_rows(spark, out))
     per_handle = (
         existing_members(a)
         .join(per_chat, ["archive_id", "chat_id"], "inner")
@@ -206,7 +242,7 @@ def start_daily_volume(stream: DataFrame, out: str, checkpoint: str) -> Streamin
     )
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(_append_updates(out, DAY_KEY))
+        .foreachBatch(_append_updates(out, partial(latest_rows, keys=DAY_KEY)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

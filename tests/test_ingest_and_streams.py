@@ -3,6 +3,7 @@ the streaming jobs, checked against one uninterrupted batch computation."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pyarrow.parquet as pq
@@ -138,3 +139,25 @@ def test_reading_an_update_log_does_not_grow_with_its_batches(spark, sf001, monk
     read = {path.rsplit("/", 2)[1].split("-")[0] for path in S._update_rows(spark, out).inputFiles()}
     assert read == {"updates", "snapshot"}
     assert {r.batch_id for r in S._update_rows(spark, out).select("batch_id").distinct().collect()} == {3, 4}
+
+
+def test_a_batch_reads_only_the_links_of_its_archives(spark, sf001):
+    a = load_archive(spark, sf001)
+    links = S.store_links(a)
+    assert links.count() == a.chat_message_join.count()
+    one = a.message.agg(F.min("archive_id")).first()[0]
+    batch = a.message.where(F.col("archive_id") == one)
+    near = S.links_near(links, batch)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*folder", plan) and "GreaterThanOrEqual(message_id" in plan
+    files = lambda df: {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
+    assert len(files(near)) < len(files(links))
+    join = lambda df: _bag(batch.join(df, ["archive_id", "message_id"]).select("chat_id", "message_id"))
+    assert join(near) == join(a.chat_message_join)
+    assert S.links_near(links, a.message.limit(0)).count() == 0
+
+
+def test_a_repeated_batch_counts_once(spark):
+    rows = [("a", 1, 5, 2, 9, 0), ("a", 1, 5, 2, 9, 0), ("a", 1, 1, 0, None, 1), ("a", 2, 3, 3, 4, 1)]
+    updates = spark.createDataFrame(rows, "archive_id string, chat_id long, links long, text_links long, last_date long, batch_id long")
+    assert _bag(S.summed_links(updates)) == [("a", 1, 6, 2, 9), ("a", 2, 3, 3, 4)]
