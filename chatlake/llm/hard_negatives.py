@@ -27,6 +27,7 @@ anchor's id answers it.  Extra columns are ignored.
 from __future__ import annotations
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -73,26 +74,43 @@ def reach(vectors: np.ndarray, boxes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return up @ boxes["least"].T + down @ boxes["most"].T, up @ boxes["most"].T + down @ boxes["least"].T
 
 
-def answers(question: np.void, points: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, least, most, k: int, same: bool):
-    """Ids and scores of the k best points for one question, best first."""
-    ids, scores, bar = np.empty(0, np.int64), np.empty(0), max(question["bar"], question["low"])
-    queue = [(-min(most[0], question["high"]), 0)]
+class Tree(NamedTuple):
+    """A shard's points, in the order of the leaves, and the nodes over them."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: np.ndarray
+    nodes: np.ndarray
+    rows: list[list[int]]
+    below: list[list[int]]
+
+
+def answers(question: np.void, tree: Tree, least: list[float], most: list[float], k: int, same: bool, scored: dict[int, np.ndarray]):
+    """Ids and scores of the k best points for one question, best first.
+    ``scored`` keeps the scores of leaves for further questions of the anchor."""
+    asker, label, top, vector = question["id"], question["label"], float(question["high"]), question["vector"]
+    ids, scores, bar = np.empty(0, np.int64), np.empty(0), float(max(question["bar"], question["low"]))
+    queue = [(-min(most[0], top), 0)]
     while queue:
         bound, at = heapq.heappop(queue)
         if -bound < bar:
             break
-        (low, high), (first, last) = nodes["rows"][at].tolist(), nodes["below"][at].tolist()
+        (low, high), (first, last) = tree.rows[at], tree.below[at]
         for below in range(first, last):
-            if most[below] >= bar and least[below] <= question["high"]:
-                heapq.heappush(queue, (-min(most[below], question["high"]), below))
+            if most[below] >= bar and least[below] <= top:
+                heapq.heappush(queue, (-min(most[below], top), below))
         if first == last:
-            score, part = vectors[low:high] @ question["vector"], points[low:high]
-            fits = (score >= bar) & (score <= question["high"]) & ((part["label"] == question["label"]) == same) & (part["id"] != question["id"])
-            if fits.any():
-                ids, scores = np.append(ids, part["id"][fits]), np.append(scores, score[fits])
+            if at not in scored:
+                scored[at] = tree.vectors[low:high] @ vector
+            score = scored[at]
+            # Few points are within the window, so labels and ids are compared for those alone.
+            near = np.flatnonzero((score >= bar) & (score <= top))
+            near = near[((tree.labels[low + near] == label) == same) & (tree.ids[low + near] != asker)]
+            if len(near):
+                ids, scores = np.append(ids, tree.ids[low + near]), np.append(scores, score[near])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
-                bar = max(bar, scores[-1]) if len(ids) == k else bar
+                bar = max(bar, float(scores[-1])) if len(ids) == k else bar
     return ids, scores
 
 
@@ -136,15 +154,21 @@ def best(trees: DataFrame, asked: DataFrame, dimension: int, scale: float, k: in
         least, most = reach(given["vector"], np.frombuffer(b"".join(boxes), node))
         return (most >= np.maximum(given["bar"], given["low"])[:, None]) & (least <= given["high"][:, None])
 
-    def opened(held: bytes) -> tuple:
+    def opened(held: bytes) -> Tree:
         # The root's rows are all points.
         count = int(np.frombuffer(held, node, 1)["rows"][0, 1])
         points = np.frombuffer(held, point, offset=len(held) - count * point.itemsize)
         nodes = np.frombuffer(held, node, (len(held) - points.nbytes) // node.itemsize)
-        return points, np.ascontiguousarray(points["vector"]), nodes
-
-    def answer(tree: tuple, given: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [answers(q, *tree, low, high, k, same) for q, low, high in zip(given, *reach(given["vector"], tree[2]))]
+        columns = (np.ascontiguousarray(points[name]) for name in ("id", "label", "vector"))
+        return Tree(*columns, nodes, nodes["rows"].tolist(), nodes["below"].tolist())
+
+    def answer(tree: Tree, given: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        found, asker, scored = [], None, {}
+        for q, low, high in zip(given, *reach(given["vector"], tree.nodes)):
+            if q["id"] != asker:
+                asker, scored = q["id"], {}
+            found.append(answers(q, tree, low.tolist(), high.tolist(), k, same, scored))
+        return found
 
     whole = lambda vectors: np.floor(vectors * scale)
     return best_answers(asked, trees, k, question, opened, answer, useful, whole, "long")
