@@ -20,9 +20,10 @@ from chatlake.operators import contacts as C
 from chatlake.operators import conversations as V
 from chatlake.operators import diagnostics as D
 from chatlake.operators import links as K
+from chatlake.operators import media as M
 from chatlake.operators import threads as T
 from chatlake.plans import pipelines as P
-from chatlake.session import run_dir
+from chatlake.session import run_dir, stored
 from chatlake.sinks import export as X
 from chatlake.sources import catalog as G
 from chatlake.sources import database_files as DF
@@ -310,6 +311,16 @@ def reaction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.reaction_summary(_messages(spark, data_dir))
 
 
+def conversation_sessions(spark: SparkSession, data_dir: str, gap_hours: float = 8) -> DataFrame:
+    """Every chat split into conversations wherever it was silent for longer than ``gap_hours``."""
+    return T.conversation_sessions(_archive(spark, data_dir), gap_hours)
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that was answered directly, followed by its replies in order."""
+    return T.reply_threads(_archive(spark, data_dir), read_table(spark, data_dir, "message_replies"))
+
+
 def message_search(spark: SparkSession, data_dir: str, term: str = "station") -> DataFrame:
     """Messages whose recovered text contains ``term``, once per device."""
     return T.message_search(_archive(spark, data_dir), term)
@@ -358,6 +369,25 @@ def conversation_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.read_conversation_table(spark, out)
 
 
+def chat_json_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write whole chats as JSON records to the new folder ``out`` (by default
+    below the shared one); return the records read back."""
+    out = out or run_dir(spark, "chat_json_export")
+    more = (read_table(spark, data_dir, name) for name in ("message_replies", "attachment", "message_attachment_join"))
+    records = T.chat_records(_archive(spark, data_dir), *more)
+    X.write_chat_json(records, out)
+    return X.read_chat_json(spark, out, records.schema)
+
+
+def attachment_extract(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Find the file of every attachment in the phone backups, and write each
+    distinct file once to the new folder ``out`` (by default below the shared one)."""
+    attachments, attached, files = (read_table(spark, data_dir, name) for name in ("attachment", "message_attachment_join", "backup_files"))
+    found = stored(M.attachment_files(_archive(spark, data_dir), attachments, attached, M.backup_digests(files)), "attachments")
+    M.write_distinct_files(found, files, out or run_dir(spark, "attachment_extract"))
+    return found.drop("file_id")
+
+
 # Captures across one device --------------------------------------------------
 
 
@@ -427,6 +457,15 @@ def archive_ingest_incremental(spark: SparkSession, data_dir: str, store: str |
     return IN.archive_ingest_incremental(spark, _archive(spark, data_dir), target)
 
 
+def contact_erasure(spark: SparkSession, data_dir: str, identifier: str | None = None, store: str | None = None) -> DataFrame:
+    """Erase the person whom ``identifier`` names (by default the one with most
+    handles) and report erased and kept rows per archive and table.
+
+    Archives that know the person are written anew to ``store``, a new one by default.
+    """
+    return P.erase_contact(spark, _archive(spark, data_dir), store or run_dir(spark, "erased_archives"), identifier)
+
+
 # Streaming -------------------------------------------------------------------
 
 

@@ -104,6 +104,34 @@ MESSAGE_SCHEMA = _schema(
     ("message_summary_info", BinaryType()),
 )
 
+MESSAGE_REPLIES_SCHEMA = _schema(
+    ("archive_id", StringType()),
+    ("message_id", LongType()),
+    ("thread_originator_guid", StringType()),
+)
+
+ATTACHMENT_SCHEMA = _schema(
+    ("archive_id", StringType()),
+    ("attachment_id", LongType()),
+    ("guid", StringType()),
+    ("filename", StringType()),
+    ("mime_type", StringType()),
+    ("transfer_name", StringType()),
+    ("total_bytes", LongType()),
+)
+
+MESSAGE_ATTACHMENT_JOIN_SCHEMA = _schema(
+    ("archive_id", StringType()),
+    ("message_id", LongType()),
+    ("attachment_id", LongType()),
+)
+
+BACKUP_FILES_SCHEMA = _schema(
+    ("archive_id", StringType()),
+    ("file_id", StringType()),
+    ("content", BinaryType()),
+)
+
 #: A further message column, where older databases keep some texts.  Archives
 #: read from database files and from the store have it.
 BODY = StructField("body", StringType(), True)
@@ -119,6 +147,10 @@ TABLE_SCHEMAS = {
     "chat_handle_join": CHAT_HANDLE_JOIN_SCHEMA,
     "chat_message_join": CHAT_MESSAGE_JOIN_SCHEMA,
     "message": MESSAGE_SCHEMA,
+    "message_replies": MESSAGE_REPLIES_SCHEMA,
+    "attachment": ATTACHMENT_SCHEMA,
+    "message_attachment_join": MESSAGE_ATTACHMENT_JOIN_SCHEMA,
+    "backup_files": BACKUP_FILES_SCHEMA,
 }
 
 # Row-identifying columns of each table; they are never NULL in a loaded store.

@@ -129,6 +129,25 @@ def running_max_before(
     return joined.select(*df.columns, best.alias(name))
 
 
+def running_count(
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], flag: Column, name: str, slices: int | None = None
+) -> DataFrame:
+    """Add ``name`` = how many rows of the group hold ``flag``, up to and with
+    this one in ``order``, sliced like ``number_within``."""
+    group = list(group)
+    sliced = _range_slices(df.withColumn("__flag", flag), group, order, slices)
+    local_window = Window.partitionBy(*group, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = sliced.withColumn("__local", F.count_if("__flag").over(local_window))
+    before = (Window.partitionBy(*group) if group else Window.partitionBy()).orderBy(_SLICE)
+    prior = sliced.groupBy(*group, _SLICE).agg(F.count_if("__flag").alias("__held")).select(
+        *group,
+        _SLICE,
+        F.coalesce(F.sum("__held").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__prior"),
+    )
+    joined = counted.join(prior, on=group + [_SLICE], how="inner")
+    return joined.select(*df.columns, (F.col("__prior") + F.col("__local")).alias(name))
+
+
 def first_k_within(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, name: str = "seq"
 ) -> DataFrame:

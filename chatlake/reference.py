@@ -16,6 +16,7 @@ _MODULES = (
     "chatlake.operators.conversations_sql",
     "chatlake.operators.diagnostics_sql",
     "chatlake.operators.captures_sql",
+    "chatlake.operators.threads_sql",
     "chatlake.sources.catalog_sql",
 )
 

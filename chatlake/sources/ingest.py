@@ -181,6 +181,22 @@ def read_store(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     return out
 
 
+def superseded_files(spark: SparkSession, store: str) -> DataFrame:
+    """``(archive_id, run, file_path)`` of stored files that no reader sees any
+    more: those of earlier loads and of loads stopped before their commit.
+
+    The store itself deletes nothing.  Where rows must be gone for good, as after
+    an erasure, these are the files to remove.
+    """
+    current = read_commit_log(spark, store)
+    files = None
+    for name in ARCHIVE_TABLES:
+        schema = StructType([*TABLE_SCHEMAS[name].fields, StructField("run", StringType(), True)])
+        found = spark.read.schema(schema).parquet(f"{store}/{name}").select("archive_id", "run", "_metadata.file_path").distinct()
+        files = found if files is None else files.unionByName(found)
+    return files.join(current, ["archive_id", "run"], "left_anti")
+
+
 def row_counts(spark: SparkSession, tables: dict[str, DataFrame], archives: DataFrame) -> DataFrame:
     """One row per archive and table with the table's row count (0 when none)."""
     counts = None

@@ -8,7 +8,10 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["archive_files", "message_columns", "handle", "chat", "chat_handle_join", "chat_message_join", "message"]
+TABLES = [
+    "archive_files", "message_columns", "handle", "chat", "chat_handle_join", "chat_message_join", "message",
+    "message_replies", "attachment", "message_attachment_join", "backup_files",
+]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
