@@ -29,12 +29,11 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.llm.sorted_arrays import count_upto
-from chatlake.session import run_dir, stored
+from chatlake.session import opened, run_dir, stored
 
 #: Payload bytes that a range holds, about, and ids sampled for each range.
 RANGE_BYTES, SAMPLED_IDS = 64 << 20, 8
@@ -47,12 +46,6 @@ DATE = "1970-01-01T00:00:00Z"
 READ_BYTES = 1 << 20
 
 
-def opened(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and the path there; plain paths and any scheme that
-    Arrow knows, with Spark's names for S3."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", path)))
-
-
 def record(kind: str, fields: dict[str, str | None], block: bytes) -> bytes:
     """One WARC record as a gzip member of its own."""
     head = {"WARC-Type": kind, **fields, "Content-Length": str(len(block))}
