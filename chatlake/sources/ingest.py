@@ -16,16 +16,27 @@ rerun never duplicates rows, and nothing stored is ever deleted or replaced.
 
 from __future__ import annotations
 
+import sys
 import uuid
-
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from chatlake.model import ARCHIVE_TABLES, BODY, TABLE_KEYS, TABLE_SCHEMAS, Archive
-from chatlake.session import stored
+from chatlake.session import opened, partition_folder, stored
 from chatlake.sources.catalog import ascii_lower, ok_archives
 
+# Functions used inside tasks are sent along: executors need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Message columns that an archive may or may not declare, by declared name.
 DECLARED_NAMES = {
     "text": "text",
@@ -116,10 +127,53 @@ def write_tables(tables: dict[str, DataFrame], store: str, run_id: str) -> None:
     """Write each table under ``store/<table>/run=<run_id>``, partitioned by
     archive.  Every run writes a new folder; nothing already stored is replaced.
 
-    Rows are first ranged by archive and row id, so a small archive is one file
-    and a large one is written by several tasks."""
+    A small archive is one file, and a large one is written by several tasks.
+    Archives are many and their files small, so the tasks write them through
+    Arrow, one open at a time; Spark's own writer takes many times as long for
+    each.  A repeated task gives its files the same names."""
     for name, df in tables.items():
-        df.repartitionByRange(*TABLE_KEYS[name]).write.mode("errorifexists").partitionBy("archive_id").parquet(f"{store}/{name}/run={run_id}")
+        folder = f"{store}/{name}/run={run_id}"
+        files, root = opened(folder)
+        files.create_dir(root)
+        columns = [c for c in df.columns if c != "archive_id"]
+        (
+            df.select("archive_id", *columns)
+            .hint("rebalance", "archive_id")
+            .sortWithinPartitions(*TABLE_KEYS[name])
+            .mapInArrow(_archive_writer(folder), "file string")
+            .write.format("noop")
+            .mode("overwrite")
+            .save()
+        )
+
+
+def _archive_writer(folder: str):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = opened(folder)
+        part = f"part-{TaskContext.get().partitionId():05d}.parquet"
+        for archive_id, found in groupby(_by_archive(batches), key=itemgetter(0)):
+            place = f"{root}/{partition_folder('archive_id', archive_id)}"
+            files.create_dir(place)
+            temporary = f"{place}/.{uuid.uuid4().hex}"
+            _, first = next(found)
+            with pq.ParquetWriter(temporary, first.schema, filesystem=files) as out:
+                out.write_batch(first)
+                for _, rows in found:
+                    out.write_batch(rows)
+            files.move(temporary, f"{place}/{part}")
+        yield from ()
+
+    return write
+
+
+def _by_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Batches sorted by their first column, cut where it changes and without it."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch.column(0))
+        start = 0
+        for archive_id, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            yield archive_id, batch.slice(start, end - start).select(batch.schema.names[1:])
+            start = end
 
 
 def commit(spark: SparkSession, loaded: DataFrame, readable: DataFrame, store: str, run_id: str) -> None:

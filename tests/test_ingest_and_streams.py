@@ -3,6 +3,7 @@ the streaming jobs, checked against one uninterrupted batch computation."""
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 
@@ -46,6 +47,16 @@ def test_full_ingest_counts_and_nulls_undeclared_columns(spark, sf001):
     assert IN.read_store(spark, store)["message"].count() == stored["message"].count()
 
 
+def test_a_small_archive_is_one_file_without_others_beside_it(spark, sf001):
+    a = load_archive(spark, sf001)
+    store = tempfile.mkdtemp(prefix="store-")
+    report = IN.archive_ingest(spark, a, store)
+    for name in ARCHIVE_TABLES:
+        folders = {d.rsplit("archive_id=", 1)[1]: files for d, _, files in os.walk(f"{store}/{name}") if "archive_id=" in d}
+        assert folders.keys() == {r.archive_id for r in report.collect() if r.table_name == name and r.row_count}
+        assert {len(files) for files in folders.values()} == {1}
+
+
 def test_incremental_ingest_after_a_stop_equals_full(spark, sf001):
     a = load_archive(spark, sf001)
     full_store = tempfile.mkdtemp(prefix="full-")
