@@ -57,6 +57,24 @@ def test_a_small_archive_is_one_file_without_others_beside_it(spark, sf001):
         assert {len(files) for files in folders.values()} == {1}
 
 
+def test_tables_are_computed_once_to_be_stored(spark):
+    """Rows may come from database files, which are slow to read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    chats = spark.range(600).selectExpr(
+        "CONCAT('a', id % 3) AS archive_id", "id AS chat_id", *[f"CAST(id AS STRING) AS {c}" for c in ("guid", "chat_identifier")]
+    )
+    store = tempfile.mkdtemp(prefix="store-")
+    IN.write_tables({"chat": chats.mapInArrow(counted, chats.schema)}, store, "one")
+    assert read.value == 600
+    assert _bag(spark.read.parquet(f"{store}/chat").select(*chats.columns)) == _bag(chats)
+
+
 def test_incremental_ingest_after_a_stop_equals_full(spark, sf001):
     a = load_archive(spark, sf001)
     full_store = tempfile.mkdtemp(prefix="full-")
