@@ -28,6 +28,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -190,6 +191,8 @@ def pack_documents(
     ``ranks_file`` is a byte-level BPE vocabulary as base64 tokens with ranks.
     The driver reads it and sends it along, so executors need no copy.
     """
+    if keep_ids:
+        return _packed_where_tokenized(docs, ranks_file, room, end_id, id_col, text_col)
     pieces = tokenized_pieces(docs, ranks_file, room, end_id, id_col, text_col, keep_ids)
     pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
     groups = math.ceil(pieces.count() / GROUP_PIECES) or 1
@@ -203,3 +206,40 @@ def pack_documents(
     dealt = pieces.withColumn("packed_with", F.pmod(F.xxhash64("row"), F.lit(groups)))
     columns = ", ".join(f"{n} {t}" for n, t in pieces.drop("row").dtypes)
     return dealt.groupBy("packed_with").applyInArrow(place, f"{columns}, sequence_id long, offset long")
+
+
+def _packed_where_tokenized(docs: DataFrame, ranks_file: str, room: int, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """Packed pieces with their ids.  Ids take more room than texts, so the texts
+    are dealt out at random, and each task packs what it has tokenised: ids are
+    neither stored nor shuffled on the way."""
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    groups = math.ceil(docs.count() / GROUP_PIECES) or 1
+    dealt = docs.repartition(groups, F.xxhash64("doc_id", "text"))
+    pieces = tokenized_pieces(dealt, ranks_file, room, end_id, "doc_id", "text", keep_ids=True)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
+
+        def packed(group: pa.Table) -> list[pa.RecordBatch]:
+            nonlocal first
+            bins, offsets = pack(group.column("length").to_numpy(), room)
+            numbers = first + bins
+            first += len(group)
+            found = group.append_column("sequence_id", pa.array(numbers)).append_column("offset", pa.array(offsets))
+            return found.to_batches(max_chunksize=BATCH_ROWS)
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            # A little more than a group waits, so that the last group is no tiny one.
+            if rows >= GROUP_PIECES * 5 // 4:
+                group = pa.Table.from_batches(held)
+                yield from packed(group.slice(0, GROUP_PIECES))
+                held = group.slice(GROUP_PIECES).to_batches()
+                rows -= GROUP_PIECES
+        if rows:
+            yield from packed(pa.Table.from_batches(held))
+
+    columns = ", ".join(f"{n} {t}" for n, t in pieces.dtypes)
+    return pieces.mapInArrow(place, f"{columns}, sequence_id long, offset long")

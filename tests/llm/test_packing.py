@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import zlib
 from collections import defaultdict
@@ -94,3 +95,12 @@ def test_documents_round_trip(spark, monkeypatch, odd):
         assert [o for o, _ in places] == np.cumsum([0, *(n for _, n in places[:-1])]).tolist()
         assert sum(n for _, n in places) <= 2048
     assert P.pack_documents(docs.limit(0), f"{FOLDER}/byte_bpe_50k.tiktoken").count() == 0
+
+
+def test_ids_are_not_stored_on_the_way(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").limit(50)
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    files = lambda: {f for f in glob.glob(f"{folder.removeprefix('file:')}/**/*.parquet", recursive=True)}
+    before = files()
+    assert P.pack_documents(docs, f"{FOLDER}/byte_bpe_50k.tiktoken", keep_ids=True).count() >= 50
+    assert files() == before
