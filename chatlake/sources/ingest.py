@@ -19,6 +19,7 @@ from __future__ import annotations
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -130,28 +131,30 @@ def write_tables(tables: dict[str, DataFrame], store: str, run_id: str) -> None:
     A small archive is one file, and a large one is written by several tasks.
     Archives are many and their files small, so the tasks write them through
     Arrow, one open at a time; Spark's own writer takes many times as long for
-    each.  A repeated task gives its files the same names."""
+    each.  A repeated task gives its files the same names.
+
+    All tables are written by one job: the files of a small table are as many as
+    those of a large one but lie with few tasks, which others need not wait for."""
+    written = []
     for name, df in tables.items():
         folder = f"{store}/{name}/run={run_id}"
         files, root = opened(folder)
         files.create_dir(root)
         columns = [c for c in df.columns if c != "archive_id"]
-        (
+        written.append(
             df.select("archive_id", *columns)
             .hint("rebalance", "archive_id")
             .sortWithinPartitions(*TABLE_KEYS[name])
             .mapInArrow(_archive_writer(folder), "file string")
-            .write.format("noop")
-            .mode("overwrite")
-            .save()
         )
+    reduce(DataFrame.union, written).write.format("noop").mode("overwrite").save()
 
 
 def _archive_writer(folder: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = opened(folder)
         part = f"part-{TaskContext.get().partitionId():05d}.parquet"
-        for archive_id, found in groupby(_by_archive(batches), key=itemgetter(0)):
+        for archive_id, found in groupby(by_archive(batches), key=itemgetter(0)):
             place = f"{root}/{partition_folder('archive_id', archive_id)}"
             files.create_dir(place)
             temporary = f"{place}/.{uuid.uuid4().hex}"
@@ -166,7 +169,7 @@ def _archive_writer(folder: str):
     return write
 
 
-def _by_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def by_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Batches sorted by their first column, cut where it changes and without it."""
     for batch in batches:
         runs = pc.run_end_encode(batch.column(0))
