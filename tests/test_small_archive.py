@@ -134,3 +134,11 @@ def test_orphans_and_dangling_links(spark):
         r.content_missing_message,
         r.messages_without_chat,
     ) == (1, 0, 1, 1, 1)
+
+
+def test_links_are_dealt_out_before_they_are_compared(spark, capsys):
+    links = K.message_contact_links(small_archive(spark))
+    K.message_dedup(links).explain()
+    after, read = capsys.readouterr().out.split("REPARTITION_BY_COL")
+    assert "HashAggregate" in after and "HashAggregate" not in read
+    assert K.message_dedup(links.union(links)).count() == K.message_dedup(links).count() == links.select("archive_id", "handle_id", "message_id").distinct().count()
