@@ -15,6 +15,7 @@ from chatlake.operators.contacts import contains_term
 from chatlake.operators.conversations import enriched_messages, named_messages, timeline_order
 from chatlake.operators.links import existing_contents
 from chatlake.plans.ordering import number_within, running_count, running_max_before
+from chatlake.session import stored
 
 CHAT = ["archive_id", "chat_id"]
 MESSAGE = ["archive_id", "message_id"]
@@ -31,8 +32,10 @@ def authors(a: Archive) -> DataFrame:
 
 
 def _chat_rows(a: Archive, messages: DataFrame) -> DataFrame:
-    """Messages by existing chat, in the chat's order."""
-    rows = existing_contents(a, messages, ["date_ns", "sender"]).join(a.chat.select(*CHAT), CHAT, "left_semi")
+    """``messages`` by existing chat, in the chat's order.  All their columns are
+    sorted with them, so they should be few."""
+    known = a.with_tables(chat_message_join=a.chat_message_join.join(a.chat.select(*CHAT), CHAT, "left_semi"))
+    rows = existing_contents(known, messages, [c for c in messages.columns if c not in MESSAGE])
     return number_within(rows, CHAT, timeline_order())
 
 
@@ -135,9 +138,10 @@ def reacting_messages(messages: DataFrame) -> DataFrame:
     })
 
 
-def reaction_summary(messages: DataFrame) -> DataFrame:
+def reaction_summary(messages: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Per message and reaction: how many reactors' last word adds it, and
-    whether the owner is one of them."""
+    whether the owner is one of them.  ``targets`` are the messages reacted to,
+    where they are known already."""
     given = reacting_messages(messages).select(
         "archive_id",
         F.col("target").alias("guid"),
@@ -148,7 +152,7 @@ def reaction_summary(messages: DataFrame) -> DataFrame:
     )
     last = given.groupBy("archive_id", "guid", "reaction", "reactor", "by_owner").agg(F.max("word").alias("last")).where("last.adds")
     counted = last.groupBy("archive_id", "guid", "reaction").agg(F.count(F.lit(1)).alias("reactors"), F.max("by_owner").alias("by_owner"))
-    return messages.select(*MESSAGE, "guid").join(counted, ["archive_id", "guid"]).select(*MESSAGE, "reaction", "reactors", "by_owner")
+    return (messages if targets is None else targets).select(*MESSAGE, "guid").join(counted, ["archive_id", "guid"]).select(*MESSAGE, "reaction", "reactors", "by_owner")
 
 
 def chat_records(a: Archive, replies: DataFrame, attachments: DataFrame, attached: DataFrame) -> DataFrame:
@@ -157,9 +161,12 @@ def chat_records(a: Archive, replies: DataFrame, attachments: DataFrame, attache
     and its attachments.  Reactions to known messages are no records of their own.
     """
     message = a.message
-    targets = message.select("archive_id", F.col("guid").alias("target"))
-    shown_elsewhere = reacting_messages(message).select(*MESSAGE, "target").join(targets, ["archive_id", "target"], "left_semi")
-    reactions = reaction_summary(message).groupBy(*MESSAGE).agg(
+    by_guid = ["archive_id", "guid"]
+    reacting = reacting_messages(message).select(*MESSAGE, F.col("target").alias("guid"))
+    # Few messages have reactions; they are looked up among all messages once.
+    targets = stored(message.select(*MESSAGE, "guid").join(reacting, by_guid, "left_semi"), "reaction-targets")
+    shown_elsewhere = reacting.join(targets, by_guid, "left_semi")
+    reactions = reaction_summary(message, targets).groupBy(*MESSAGE).agg(
         F.array_sort(F.collect_list(F.struct("reaction", "reactors", "by_owner"))).alias("reactions")
     )
     files = attached.select(*MESSAGE, "attachment_id").join(
@@ -168,8 +175,9 @@ def chat_records(a: Archive, replies: DataFrame, attachments: DataFrame, attache
     files = files.groupBy(*MESSAGE).agg(
         F.array_sort(F.collect_list(F.struct("attachment_id", "transfer_name", "mime_type", "total_bytes"))).alias("attachments")
     )
-    shown = enriched_messages(message).select(
+    shown = enriched_messages(message, carry=["guid"]).select(
         *MESSAGE,
+        "guid",
         F.col("readable_date").alias("date"),
         F.col("display_text").alias("message"),
         export_service().alias("service"),
@@ -177,14 +185,14 @@ def chat_records(a: Archive, replies: DataFrame, attachments: DataFrame, attache
     )
     # Everything about a message is put together once, however many chats hold it.
     facts = (
-        shown.join(message.select(*MESSAGE, "guid"), MESSAGE)
+        shown.join(authors(a).select(*MESSAGE, "sender"), MESSAGE)
         .join(shown_elsewhere, MESSAGE, "left_anti")
         .join(replies.select(*MESSAGE, F.col("thread_originator_guid").alias("reply_to")), MESSAGE, "left")
         .join(reactions, MESSAGE, "left")
         .join(files, MESSAGE, "left")
     )
     none = lambda lists, kind: F.coalesce(lists, F.array().cast(kind)).alias(lists)
-    return _chat_rows(a, authors(a)).join(facts, MESSAGE).select(
+    return _chat_rows(a, message.select(*MESSAGE, "date_ns")).join(facts, MESSAGE).select(
         *CHAT, "seq", "message_id", "guid", "date", "sender", "message", "service", "message_type", "reply_to",
         none("reactions", reactions.schema["reactions"].dataType),
         none("attachments", files.schema["attachments"].dataType),

@@ -13,6 +13,7 @@ from chatlake import jobs
 from chatlake.model import TABLE_KEYS, TABLE_SCHEMAS, Archive
 from chatlake.operators import media as M
 from chatlake.operators import threads as T
+from chatlake.plans import ordering
 from chatlake.plans.ordering import running_count
 from chatlake.plans.pipelines import erase_contact
 from chatlake.sinks import export as X
@@ -105,6 +106,13 @@ def test_json_export_of_the_tables(spark, sf001):
     assert found.select(*columns[:-1], "message").exceptAll(left.select(*columns)).isEmpty() and found.count() == left.count() > 0
 
 
+def test_json_records_are_numbered_on_narrow_rows(spark, sf001, monkeypatch):
+    sorted_columns, keep = [], ordering.stored
+    monkeypatch.setattr(ordering, "stored", lambda df, name: (sorted_columns.append([c for c in df.columns if not c.startswith("__")]), keep(df, name))[1])
+    jobs.chat_json_export(spark, sf001)
+    assert [sorted(c) for c in sorted_columns] == [["archive_id", "chat_id", "date_ns", "message_id"]]
+
+
 def test_each_distinct_file_is_stored_once(spark, tmp_path):
     name = lambda path: hashlib.sha1(f"MediaDomain-{path}".encode()).hexdigest()
     content = {"Library/é 1.jpg": b"same", "x": b"same", "empty": b"", "unused": b"other"}
